@@ -12,6 +12,11 @@ MONEY_SUM = T.DecimalType(38, 2)
 _WHOLE = T.DecimalType(38, 0)
 
 
+def _whole(value: int) -> Column:
+    """An integer literal of any size as decimal(38,0)."""
+    return F.lit(str(value)).cast(_WHOLE)
+
+
 def money(col: Column) -> Column:
     """Widen a money value to the reported decimal(38,2)."""
     return col.cast(MONEY_SUM)
@@ -33,12 +38,12 @@ def rounded_ratio(num: Column, den: Column, *, num_scale: int = 2, den_scale: in
     Returns decimal(38, places).
     """
     shift = max(num_scale, den_scale)
-    n = (num * F.lit(10 ** shift)).cast(_WHOLE) * F.lit(times * 10 ** places)
-    d = (den * F.lit(10 ** shift)).cast(_WHOLE)
+    n = (num * _whole(10 ** shift)).cast(_WHOLE) * _whole(times * 10 ** places)
+    d = (den * _whole(10 ** shift)).cast(_WHOLE)
     units = (F.abs(n) * 2 + F.abs(d)).cast(_WHOLE)
     twice_d = F.when(d != 0, (F.abs(d) * 2).cast(_WHOLE))
     # Exact floor division of non-negative whole numbers: subtract the remainder first.
     quotient = ((units - F.pmod(units, twice_d)) / twice_d).cast(_WHOLE)
     signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
-    scaled = (signed / F.lit(10 ** places)).cast(T.DecimalType(38, places))
+    scaled = (signed / _whole(10 ** places)).cast(T.DecimalType(38, places))
     return scaled
