@@ -33,7 +33,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     that every executor sees, so the location comes from the session and is
     never a machine-local temporary folder.
     """
+    return f"{shared_base(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_base(spark: SparkSession) -> str:
+    """The cluster's shared folder, ``spark.checkpoint.dir``."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def default_table_path(spark: SparkSession, name: str) -> str:
+    """Stable location of a stored table below the shared folder: ``{base}/tables/{name}``."""
+    return f"{shared_base(spark)}/tables/{name}"
