@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.session import shared_base
+
 
 def _cut(df: DataFrame) -> DataFrame:
+    shared_base(df.sparkSession)
     return df.checkpoint()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,10 +38,20 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def shared_base(spark: SparkSession) -> str:
-    """The cluster's shared folder, ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder, ``spark.checkpoint.dir``, also registered for ``checkpoint()``.
+
+    On a cluster the setting must name storage every executor sees.  Only a
+    local-mode session, where driver and executors share one machine, falls
+    back to a fresh temporary folder when nothing is set.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="cadenza-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
