@@ -9,6 +9,7 @@ for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pyarrow as pa
@@ -70,6 +71,7 @@ def _records(table: str) -> list[tuple]:
 
 def write_edge_store(folder: str) -> str:
     """Write the eight tables under ``folder`` and return it."""
+    os.makedirs(folder, exist_ok=True)
     for table, schema in SCHEMAS.items():
         fields = [pa.field(f.name, _ARROW[f.dataType.simpleString()]) for f in schema.fields]
         columns = list(zip(*_records(table)))
