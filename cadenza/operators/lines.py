@@ -3,17 +3,18 @@
 Two rules shape every line-level analysis:
 
 * The raw lines repeat some rows as exact copies, so each ``invoice_line_id``
-  counts once.  Copies share every column, so de-duplicating on
-  ``(invoice_id, invoice_line_id)`` after hash-partitioning by ``invoice_id``
-  removes them without a shuffle of its own and leaves the lines already
-  partitioned for the join with ``invoices``.
+  counts once.  De-duplication groups on the line id: its map-side partial
+  step collapses copies before the shuffle, and hashing on the line id
+  spreads even a huge invoice, or a huge group of copies, over all tasks.
 * Each inner join to a catalog table drops lines whose reference dangles, so
   callers ask only for the dimensions their analysis requires.
 
 Revenue analyses sum lines per ``track_id`` before touching the catalog: one
 hit track can sit on a tenth of all lines, and a map-side partial aggregate
 absorbs that skew, whereas a line-level join on ``track_id`` would funnel the
-hot key into one task.
+hot key into one task.  Joins of lines to invoices on ``invoice_id`` are
+sort-merge joins at scale, where adaptive execution splits the partition of
+an oversized invoice.
 """
 
 from __future__ import annotations
@@ -25,15 +26,8 @@ from cadenza.functions.money import line_amount
 from cadenza.sources.store import Store
 
 
-def unique_lines(lines: DataFrame, by_invoice: bool = True) -> DataFrame:
-    """Lines with each ``invoice_line_id`` once.
-
-    With ``by_invoice`` the result is hash-partitioned by ``invoice_id``, ready
-    for a join or aggregate on it; otherwise it is partitioned by line id,
-    which spreads evenly whatever the basket sizes.
-    """
-    if by_invoice:
-        return lines.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """Lines with each ``invoice_line_id`` once (copies are equal in every column)."""
     return lines.dropDuplicates(["invoice_line_id"])
 
 

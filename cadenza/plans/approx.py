@@ -41,7 +41,7 @@ def approx_top_tracks(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
     leaves one row per track and partition, so the counts here are exact,
     which is within any error bound; only the top ``k`` reach the driver.
     """
-    lines = unique_lines(Store(spark, path).invoice_lines, by_invoice=False)
+    lines = unique_lines(Store(spark, path).invoice_lines)
     return (lines.groupBy("track_id").agg(F.count("*").alias("est_lines"))
             .orderBy(F.col("est_lines").desc(), "track_id")
             .limit(k))

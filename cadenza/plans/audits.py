@@ -82,7 +82,7 @@ def orphan_reference_audit(spark: SparkSession, path: str) -> DataFrame:
     store = Store(spark, path)
     rows = []
     for child, column, parent, key in REFERENCES:
-        child_df = unique_lines(store.invoice_lines, by_invoice=False) if child == "invoice_lines" \
+        child_df = unique_lines(store.invoice_lines) if child == "invoice_lines" \
             else store.table(child)
         values = child_df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
         keys = store.table(parent).select(F.col(key).alias("value")).distinct() \

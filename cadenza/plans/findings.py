@@ -45,7 +45,7 @@ def key_findings(spark: SparkSession, path: str, min_customers: int = 20) -> Dat
         _percent(F.coalesce(F.sum(F.when(F.col("orders") >= 2, F.col("revenue"))), F.lit(0)), all_revenue)
         .alias("value"))
 
-    per_track = revenue_by_track(unique_lines(store.invoice_lines, by_invoice=False))
+    per_track = revenue_by_track(unique_lines(store.invoice_lines))
     by_genre = (per_track.join(catalog(store, genre=True), "track_id")
                 .groupBy(F.col("genre_name").alias("subject")).agg(F.sum("revenue").alias("score")))
     genre_total = F.sum("score").over(Window.partitionBy())

@@ -53,7 +53,7 @@ def artist_copurchase_components(spark: SparkSession, path: str, min_baskets: in
     components of their own.
     """
     store = Store(spark, path)
-    lines = unique_lines(store.invoice_lines, by_invoice=False).select("invoice_id", "track_id").distinct()
+    lines = unique_lines(store.invoice_lines).select("invoice_id", "track_id").distinct()
     baskets = lines.join(catalog(store, artist=True).select("track_id", "artist_id"), "track_id") \
         .select("invoice_id", "artist_id").distinct()
     support = baskets.groupBy("artist_id").agg(F.count("*").alias("support"))
