@@ -39,10 +39,13 @@ def shopper_summary(store: Store, *shopper_cols: str, buyers_only: bool = False)
     shoppers = store.shoppers.select("customer_id", *shopper_cols)
     how = "inner" if buyers_only else "left"
     summary = shoppers.join(invoice_totals(store.invoices), "customer_id", how)
+    # The latest sale is bound once as a column: written inline, each use of it
+    # inside complete_months would plan its own scalar subquery.
     return (summary
             .withColumn("order_count", F.coalesce("order_count", F.lit(0)).cast("long"))
-            .withColumn("months_inactive",
-                        complete_months(F.col("last_purchase"), latest_sale(store.invoices))))
+            .withColumn("latest_sale", latest_sale(store.invoices))
+            .withColumn("months_inactive", complete_months(F.col("last_purchase"), F.col("latest_sale")))
+            .drop("latest_sale"))
 
 
 def churned(months_inactive: Column, months: int) -> Column:
