@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,21 +84,25 @@ def run_day(spark: SparkSession, run: str, as_of: dt.date | None) -> dt.date:
 
 
 def store_analysis_run(spark: SparkSession, path: str, run: str | None = None,
-                       as_of: dt.date | None = None) -> DataFrame:
+                       as_of: dt.date | None = None, parallel: int = 4) -> DataFrame:
     """Run the 26 study analyses with default parameters and write each result.
 
-    Returns one row per analysis with the number of rows its stored result has.
+    Up to ``parallel`` analyses are submitted at once from driver threads, so
+    small analyses share the cluster instead of waiting in line.  Returns one
+    row per analysis with the number of rows its stored result has.
     """
     run = (run or default_run_folder(spark, path)).rstrip("/")
     snapshot = snapshot_input(spark, path, run)
     day = run_day(spark, run, as_of)
-    report = []
-    for name, analysis in STUDY.items():
+
+    def produce(name: str) -> tuple[str, int]:
         folder = f"{run}/results/{name}"
         if not is_complete(spark, folder):
+            analysis = STUDY[name]
             result = analysis(spark, snapshot, as_of=day) if name == "country_scorecard" else analysis(spark, snapshot)
             result.write.mode("overwrite").parquet(folder)
-        report.append((name, spark.read.parquet(folder).count()))
-    return spark.createDataFrame(report, RUN_REPORT)
-
+        return name, spark.read.parquet(folder).count()
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(produce, STUDY))
+    return spark.createDataFrame(report, RUN_REPORT)
