@@ -9,6 +9,8 @@ overwrites, so running the load twice leaves the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +68,14 @@ LOAD_REPORT = T.StructType([
 ])
 
 
-def load_store_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def load_store_tables(spark: SparkSession, path: str, out: str | None = None, parallel: int = 4) -> DataFrame:
     """Curate the eight store tables under ``path`` into ``out`` and report the row counts.
 
     ``out`` defaults to ``tables/curated`` below the shared checkpoint folder.
     ``rows_read = rows_written + rows_rejected + exact repeats dropped``.
+    Up to ``parallel`` tables are loaded at once from driver threads.
     """
     target = (out or default_table_path(spark, "curated")).rstrip("/")
-    report = [(table, *load_table(spark, path, table, target)) for table in TABLES]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(lambda table: (table, *load_table(spark, path, table, target)), TABLES))
     return spark.createDataFrame(report, LOAD_REPORT)
