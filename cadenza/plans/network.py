@@ -59,7 +59,7 @@ def artist_copurchase_components(spark: SparkSession, path: str, min_baskets: in
     support = baskets.groupBy("artist_id").agg(F.count("*").alias("support"))
     frequent = (baskets.join(support.where(F.col("support") >= min_baskets), "artist_id", "left_semi")
                 .select("invoice_id", F.col("artist_id").alias("label"), F.lit(1).alias("n")))
-    links = (pair_frequencies(frequent).where(F.col("baskets") >= min_baskets)
+    links = (pair_frequencies(frequent, rows=store.invoice_lines).where(F.col("baskets") >= min_baskets)
              .select(F.col("label_1").alias("src"), F.col("label_2").alias("dst")))
     components = connected_components(support.select(F.col("artist_id").alias("id")), links)
     sizes = components.groupBy("component").agg(F.count("*").alias("component_size"))
