@@ -76,26 +76,38 @@ REFERENCES = (
 def orphan_reference_audit(spark: SparkSession, path: str) -> DataFrame:
     """Null and dangling counts for every reference between the store tables.
 
-    Child values are counted per distinct value first, then looked up in the
-    parent's distinct keys.
+    Each child table is read once: its reference columns unfold into
+    ``(reference, value)`` rows, counted per distinct value before any join.
+    All parents' distinct keys, tagged with the reference they serve, meet
+    those counts in a single join on ``(reference, value)``.  Every
+    reference gets a row, zeros included.
     """
     store = Store(spark, path)
-    rows = []
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, column, parent, key in REFERENCES:
-        child_df = unique_lines(store.invoice_lines) if child == "invoice_lines" \
-            else store.table(child)
-        values = child_df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
-        keys = store.table(parent).select(F.col(key).alias("value")).distinct() \
-            .withColumn("known", F.lit(True))
-        looked_up = values.join(keys, "value", "left")
-        dangling = F.col("value").isNotNull() & F.col("known").isNull()
-        rows.append(looked_up.agg(
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_rows"),
-            F.coalesce(F.sum(F.when(dangling, F.col("rows"))), F.lit(0)).alias("dangling_rows"),
-            F.count_if(dangling).alias("dangling_values"),
-        ).select(F.lit(f"{child}.{column}").alias("reference"),
-                 *[F.col(c).cast("long").alias(c) for c in ("null_rows", "dangling_rows", "dangling_values")]))
-    return _union(rows)
+        by_child.setdefault(child, []).append((column, parent, key))
+    values, keys = [], []
+    for child, refs in by_child.items():
+        child_df = unique_lines(store.invoice_lines) if child == "invoice_lines" else store.table(child)
+        unfolded = F.explode(F.array(*[
+            F.struct(F.lit(f"{child}.{column}").alias("reference"), F.col(column).cast("long").alias("value"))
+            for column, _, _ in refs]))
+        values.append(child_df.select(unfolded.alias("r")).select("r.reference", "r.value"))
+        keys += [store.table(parent).select(F.lit(f"{child}.{column}").alias("reference"),
+                                            F.col(key).cast("long").alias("value"))
+                 for column, parent, key in refs]
+    counted = _union(values).groupBy("reference", "value").agg(F.count("*").alias("rows"))
+    known = _union(keys).where(F.col("value").isNotNull()).distinct().withColumn("known", F.lit(True))
+    dangling = F.col("value").isNotNull() & F.col("known").isNull()
+    per_reference = (counted.join(known, ["reference", "value"], "left")
+                     .groupBy("reference")
+                     .agg(F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_rows"),
+                          F.sum(F.when(dangling, F.col("rows"))).alias("dangling_rows"),
+                          F.count_if(dangling).alias("dangling_values")))
+    names = spark.createDataFrame([(f"{child}.{column}",) for child, column, _, _ in REFERENCES], "reference string")
+    return names.join(per_reference, "reference", "left").select(
+        "reference", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                       for c in ("null_rows", "dangling_rows", "dangling_values")])
 
 
 def _orphan_sql(child: str, column: str, parent: str, key: str) -> str:
