@@ -1,7 +1,7 @@
 """Run every store analysis on one input snapshot and store each result.
 
-The run folder holds ``input/`` (a copy of the raw tables taken once, so
-every analysis reads the same rows even if the source changes meanwhile),
+The run folder holds ``input/`` (the raw tables pinned once by their file
+lists, or copied once on request, so every analysis reads the same rows),
 ``as_of/`` (the day fixed for the run) and ``results/{analysis}/``.  Each
 result is written with Spark's committer, whose ``_SUCCESS`` marker tells a
 restarted run to skip it; an interrupted write is simply redone.
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cadenza.plans import affinity, customers, markets, products, quality, retention
 from cadenza.session import default_table_path
 from cadenza.sources.files import is_complete
-from cadenza.sources.store import TABLES, read_table, table_path
+from cadenza.sources.store import TABLES, pin_table, read_table, table_path
 
 # The store study's analyses, in the order the study presents them.
 STUDY: dict[str, Callable[..., DataFrame]] = {
@@ -64,13 +64,22 @@ def default_run_folder(spark: SparkSession, path: str) -> str:
     return default_table_path(spark, f"store-analysis-{digest}")
 
 
-def snapshot_input(spark: SparkSession, path: str, run: str) -> str:
-    """Copy the raw tables into ``{run}/input`` once; later calls reuse the copy."""
+def snapshot_input(spark: SparkSession, path: str, run: str, copy: bool = False) -> str:
+    """The run's fixed input under ``{run}/input``, made on the first call and reused after.
+
+    By default each raw table is pinned: its files are listed with their sizes
+    and modification times, read in place, and checked again on every restart,
+    so the input costs no copy however large it is.  ``copy=True`` copies the
+    tables instead, for sources whose files are rewritten in place.
+    """
     target = f"{run}/input"
     for table in TABLES:
-        folder = table_path(target, table)
-        if not is_complete(spark, folder):
-            read_table(spark, path, table).write.mode("overwrite").parquet(folder)
+        if copy:
+            folder = table_path(target, table)
+            if not is_complete(spark, folder):
+                read_table(spark, path, table).write.mode("overwrite").parquet(folder)
+        else:
+            pin_table(spark, path, target, table)
     return target
 
 
@@ -84,7 +93,7 @@ def run_day(spark: SparkSession, run: str, as_of: dt.date | None) -> dt.date:
 
 
 def store_analysis_run(spark: SparkSession, path: str, run: str | None = None,
-                       as_of: dt.date | None = None, parallel: int = 4) -> DataFrame:
+                       as_of: dt.date | None = None, parallel: int = 4, copy_input: bool = False) -> DataFrame:
     """Run the 26 study analyses with default parameters and write each result.
 
     Up to ``parallel`` analyses are submitted at once from driver threads, so
@@ -92,7 +101,7 @@ def store_analysis_run(spark: SparkSession, path: str, run: str | None = None,
     row per analysis with the number of rows its stored result has.
     """
     run = (run or default_run_folder(spark, path)).rstrip("/")
-    snapshot = snapshot_input(spark, path, run)
+    snapshot = snapshot_input(spark, path, run, copy_input)
     day = run_day(spark, run, as_of)
 
     def produce(name: str) -> tuple[str, int]:

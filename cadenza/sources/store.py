@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.sources.files import file_stamp, is_complete
+
 MONEY = T.DecimalType(10, 2)
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -126,9 +128,56 @@ def conform(table: str, df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
+def pin_path(path: str, table: str) -> str:
+    """Folder of the file list that pins ``table`` under ``path`` (see ``pin_table``)."""
+    return f"{path.rstrip('/')}/{table}.files"
+
+
+# File lists of finished pins by pin folder.  A finished pin is never rewritten,
+# so its list is read from storage once per process.
+_PINNED: dict[str, list[str]] = {}
+
+
+def pinned_files(spark: SparkSession, path: str, table: str) -> list[str] | None:
+    """The data files pinned for ``table`` under ``path``, or None when it is not pinned."""
+    folder = pin_path(path, table)
+    if folder not in _PINNED:
+        if not is_complete(spark, folder):
+            return None
+        _PINNED[folder] = [r.file for r in spark.read.parquet(folder).select("file").collect()]
+    return _PINNED[folder]
+
+
+def pin_table(spark: SparkSession, source: str, target: str, table: str) -> None:
+    """Pin the data files ``table`` has under ``source`` as ``table`` of ``target``, once.
+
+    The pin lists each file with its size and modification time, so a run
+    reads exactly those files without copying them.  Every call checks the
+    pinned files and raises if one changed or vanished: files appended to the
+    source later are simply not part of the pin.
+    """
+    folder = pin_path(target, table)
+    if not is_complete(spark, folder):
+        files = spark.read.parquet(table_path(source, table)).inputFiles()
+        rows = [(f, *file_stamp(spark, f)) for f in files]
+        (spark.createDataFrame(rows, "file string, size long, modified long").coalesce(1)
+         .write.mode("overwrite").parquet(folder))
+    for row in spark.read.parquet(folder).collect():
+        if file_stamp(spark, row.file) != (row.size, row.modified):
+            raise ValueError(f"{table}: pinned file {row.file} changed or vanished; start a new run")
+
+
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one store table under ``path`` with its declared schema."""
-    return conform(table, spark.read.parquet(table_path(path, table)))
+    """Read one store table under ``path`` with its declared schema.
+
+    A table pinned under ``path`` (``pin_table``) is read from its pinned files.
+    """
+    files = pinned_files(spark, path, table)
+    if files is None:
+        return conform(table, spark.read.parquet(table_path(path, table)))
+    if not files:
+        return spark.createDataFrame([], SCHEMAS[table])
+    return conform(table, spark.read.parquet(*files))
 
 
 class Store:

@@ -63,6 +63,22 @@ def test_study_run_writes_every_result_and_restarts(spark, tmp_path):
     assert (tmp_path / "run" / "results" / "null_audit" / "_SUCCESS").stat().st_mtime_ns == stamp
 
 
+def test_study_run_refuses_a_changed_pinned_file(spark, tmp_path):
+    store = write_edge_store(str(tmp_path / "store"))
+    run = str(tmp_path / "run")
+    pinned = dict(runs.store_analysis_run(spark, store, run).collect())
+    copied = dict(runs.store_analysis_run(spark, store, str(tmp_path / "copy"), copy_input=True).collect())
+    assert pinned == copied
+    # Made-up extra genre, written over the pinned file before a restart.
+    genres = pq.read_table(table_path(store, "genres")).to_pylist() + [{"genre_id": 99, "name": "Added"}]
+    import pyarrow as pa
+    pq.write_table(pa.Table.from_pylist(genres, schema=pq.read_schema(table_path(store, "genres"))),
+                   table_path(store, "genres"))
+    with pytest.raises(ValueError, match="genres"):
+        runs.store_analysis_run(spark, store, run)
+    assert dict(runs.store_analysis_run(spark, store, str(tmp_path / "copy"), copy_input=True).collect()) == copied
+
+
 def test_catalog_table_gains_an_empty_column_once(spark):
     from cadenza.plans import quality
     path = data_dir("sf0.001")
