@@ -21,36 +21,40 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's component: ``id, component``.
 
-    ``vertices`` has column ``id``; ``edges`` has ``src, dst`` (undirected).
-    Each round every vertex takes the smallest label among itself and its
-    neighbours, and the labels of the labels (pointer jumping), so the number
-    of rounds grows with the logarithm of the component diameter in practice.
+    ``vertices`` has column ``id`` of any sortable type; ``edges`` has ``src,
+    dst`` (undirected).  Each round links the larger neighbours of every
+    vertex, then its smaller ones, to the smallest vertex it knows, until only
+    stars around the smallest ids are left.  That takes a number of rounds
+    that grows with the logarithm of a component's size, even for long chains
+    with ids in the worst order.  Rows of a vertex with many neighbours are
+    never gathered: they are reduced to a minimum and joined.
     """
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = _cut(undirected)
-    labels = _cut(vertices.select("id", F.col("id").alias("component")))
-    for round_no in range(1, max_rounds + 1):
-        via_edges = (undirected.join(labels.withColumnRenamed("id", "dst"), "dst")
-                     .groupBy(F.col("src").alias("id")).agg(F.min("component").alias("offer")))
-        stepped = (labels.join(via_edges, "id", "left")
-                   .select("id", F.least("component", F.coalesce("offer", "component")).alias("component")))
-        jumped = (stepped.alias("v").join(stepped.alias("p"), F.col("v.component") == F.col("p.id"), "left")
-                  .select(F.col("v.id").alias("id"),
-                          F.least(F.col("v.component"), F.coalesce(F.col("p.component"), F.col("v.component")))
-                          .alias("component")))
-        jumped = _cut(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = jumped
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    links = _cut(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                 .where("u != v").distinct())
+    state = _fingerprint(links)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        nearest = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = _cut(links.join(nearest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                     .unionByName(nearest.withColumnRenamed("m", "v")).distinct())
+        before, state = state, _fingerprint(links)
+        if state == before:
+            break
+    return vertices.join(links.withColumnRenamed("u", "id"), "id", "left").select("id", F.coalesce("v", "id").alias("component"))
 
 
-def ancestors(parent_edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _fingerprint(links: DataFrame) -> tuple[int, int]:
+    """Row count and an order-free checksum, equal for equal sets of links."""
+    row = links.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("u", "v")), F.lit(0))).first()
+    return row[0], row[1]
+
+
+def ancestors(parent_edges: DataFrame) -> DataFrame:
     """Transitive closure of ``child, parent`` edges: ``node, ancestor, depth``.
 
     Path doubling: each round joins the known paths with themselves, so a
@@ -62,7 +66,7 @@ def ancestors(parent_edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                                 F.lit(1).alias("depth")).distinct()
     paths = _cut(paths)
     size = paths.count()
-    for round_no in range(1, max_rounds + 1):
+    while True:
         longer = (paths.alias("a").join(paths.alias("b"), F.col("a.ancestor") == F.col("b.node"))
                   .select(F.col("a.node").alias("node"), F.col("b.ancestor").alias("ancestor"),
                           (F.col("a.depth") + F.col("b.depth")).alias("depth")))
@@ -71,4 +75,3 @@ def ancestors(parent_edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         if new_size == size:
             return paths
         size = new_size
-    raise RuntimeError(f"closure did not settle in {max_rounds} rounds")
