@@ -20,12 +20,13 @@ def _percent(part: Column, whole: Column) -> Column:
 
 
 def _winner(candidates: DataFrame, finding: str) -> DataFrame:
-    """The row with the largest ``score``, ties to the smallest ``subject``; null subjects never win."""
-    order = Window.orderBy(F.col("score").desc(), F.col("subject").asc())
-    return (candidates.where(F.col("subject").isNotNull() & F.col("score").isNotNull())
-            .withColumn("place", F.row_number().over(order))
-            .where(F.col("place") == 1)
-            .select(F.lit(finding).alias("finding"), "subject", F.col("value").cast("double").alias("value")))
+    """The row with the largest ``score``, ties to the smallest ``subject``; null subjects never win.
+
+    Always one row; without candidates its subject and value are null.
+    """
+    scored = candidates.where(F.col("subject").isNotNull() & F.col("score").isNotNull())
+    best = scored.agg(F.min(F.struct((-F.col("score")).alias("rank"), "subject", "value")).alias("best"))
+    return best.select(F.lit(finding).alias("finding"), "best.subject", F.col("best.value").cast("double").alias("value"))
 
 
 def key_findings(spark: SparkSession, path: str, min_customers: int = 20) -> DataFrame:
@@ -53,11 +54,10 @@ def key_findings(spark: SparkSession, path: str, min_customers: int = 20) -> Dat
                         "top_genre_revenue_share")
 
     risk = churn_risk_by_country(spark, path)
-    country_size = F.sum("customers").over(Window.partitionBy("country"))
-    churn = (risk.withColumn("country_customers", country_size)
-             .where((F.col("risk_segment") == "high_risk") & (F.col("country_customers") >= min_customers))
-             .select(F.col("country").alias("subject"), F.col("churn_rate").alias("score"),
-                     F.col("churn_rate").alias("value")))
+    high_risk = F.max(F.when(F.col("risk_segment") == "high_risk", F.col("churn_rate")))
+    churn = (risk.groupBy(F.col("country").alias("subject"))
+             .agg(F.sum("customers").alias("customers"), F.coalesce(high_risk, F.lit(0)).alias("score"))
+             .where(F.col("customers") >= min_customers).withColumn("value", F.col("score")))
     top_churn = _winner(churn, "highest_churn_country")
 
     return top_country.unionByName(repeat).unionByName(top_genre).unionByName(top_churn)

@@ -1,8 +1,9 @@
 """Run every store analysis on one input snapshot and store each result.
 
-The run folder holds ``input/`` (the raw tables pinned once by their file
-lists, or copied once on request, so every analysis reads the same rows),
-``as_of/`` (the day fixed for the run) and ``results/{analysis}/``.  Each
+The run folder holds ``input/`` (the time up to which the raw tables are read,
+or a copy of them on request, so every analysis reads the same rows),
+``as_of/`` (the day fixed for the run), ``results/{analysis}/`` and, once the
+run has finished, ``report/``.  Each
 result is written with Spark's committer, whose ``_SUCCESS`` marker tells a
 restarted run to skip it; an interrupted write is simply redone.
 """
@@ -19,8 +20,8 @@ from pyspark.sql import types as T
 
 from cadenza.plans import affinity, customers, markets, products, quality, retention
 from cadenza.session import default_table_path
-from cadenza.sources.files import is_complete
-from cadenza.sources.store import TABLES, pin_table, read_table, table_path
+from cadenza.sources.files import child_folders, is_complete
+from cadenza.sources.store import TABLES, fix_snapshot, read_table, table_path
 
 # The store study's analyses, in the order the study presents them.
 STUDY: dict[str, Callable[..., DataFrame]] = {
@@ -59,27 +60,29 @@ RUN_REPORT = T.StructType([
 
 
 def default_run_folder(spark: SparkSession, path: str) -> str:
-    """A stable run folder per input path, so a restart finds the earlier run's results."""
+    """The unfinished run over the store at ``path``, or the folder of a new one."""
     digest = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
-    return default_table_path(spark, f"store-analysis-{digest}")
+    base = default_table_path(spark, f"store-analysis-{digest}")
+    unfinished = [run for run in sorted(child_folders(spark, base)) if not is_complete(spark, f"{base}/{run}/report")]
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{base}/{unfinished[-1] if unfinished else f'{now:%Y%m%dT%H%M%S%f}'}"
 
 
 def snapshot_input(spark: SparkSession, path: str, run: str, copy: bool = False) -> str:
     """The run's fixed input under ``{run}/input``, made on the first call and reused after.
 
-    By default each raw table is pinned: its files are listed with their sizes
-    and modification times, read in place, and checked again on every restart,
-    so the input costs no copy however large it is.  ``copy=True`` copies the
-    tables instead, for sources whose files are rewritten in place.
+    By default the tables are read in place as they stood when the run began,
+    which costs no copy however large they are.  ``copy=True`` copies them
+    instead, for sources whose files are rewritten in place.
     """
     target = f"{run}/input"
-    for table in TABLES:
-        if copy:
+    if copy:
+        for table in TABLES:
             folder = table_path(target, table)
             if not is_complete(spark, folder):
                 read_table(spark, path, table).write.mode("overwrite").parquet(folder)
-        else:
-            pin_table(spark, path, target, table)
+    else:
+        fix_snapshot(spark, path, target)
     return target
 
 
@@ -97,8 +100,10 @@ def store_analysis_run(spark: SparkSession, path: str, run: str | None = None,
     """Run the 26 study analyses with default parameters and write each result.
 
     Up to ``parallel`` analyses are submitted at once from driver threads, so
-    small analyses share the cluster instead of waiting in line.  Returns one
-    row per analysis with the number of rows its stored result has.
+    small analyses share the cluster instead of waiting in line.  Without a
+    ``run`` folder an interrupted run over this store is taken up again; after
+    a finished one a new run reads the store as it is now.  Returns one row per
+    analysis with the number of rows its stored result has.
     """
     run = (run or default_run_folder(spark, path)).rstrip("/")
     snapshot = snapshot_input(spark, path, run, copy_input)
@@ -113,5 +118,7 @@ def store_analysis_run(spark: SparkSession, path: str, run: str | None = None,
         return name, spark.read.parquet(folder).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        report = list(pool.map(produce, STUDY))
-    return spark.createDataFrame(report, RUN_REPORT)
+        report = spark.createDataFrame(list(pool.map(produce, STUDY)), RUN_REPORT)
+    if not is_complete(spark, f"{run}/report"):
+        report.coalesce(1).write.mode("overwrite").parquet(f"{run}/report")
+    return report

@@ -9,14 +9,14 @@ overwrites, so running the load twice leaves the same tables.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.session import default_table_path
+from cadenza.session import default_table_path, shared_dir
 from cadenza.sources.store import SCHEMAS, TABLES, read_table
 
 NULL_KEY = "null key"
@@ -43,20 +43,15 @@ def load_table(spark: SparkSession, path: str, table: str, out: str) -> tuple[in
     """Curate one table into ``{out}/{table}``; return (rows read, rows written, rows rejected)."""
     raw = read_table(spark, path, table)
     key = SCHEMAS[table].fields[0].name
-    classified = classify_rows(raw, key).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified.where(F.col("reason").isNull()).drop("copies", "reason") \
-            .write.mode("overwrite").parquet(f"{out}/{table}")
-        rejected = (classified.where(F.col("reason").isNotNull())
-                    .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copy", "copies"))
-        rejected.write.mode("overwrite").parquet(f"{out}/_quarantine/{table}")
-        counts = classified.agg(
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("read"),
-            F.count_if(F.col("reason").isNull()).alias("written"),
-            F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("copies"))), F.lit(0)).alias("rejected"),
-        ).first()
-    finally:
-        classified.unpersist()
+    # Two tables and the counts come from the classified rows: build them once, on storage that outlives an executor.
+    staged = shared_dir(spark, f"classified-{table}")
+    classify_rows(raw, key).write.parquet(staged)
+    classified = spark.read.parquet(staged)
+    classified.where(F.col("reason").isNull()).drop("copies", "reason").write.mode("overwrite").parquet(f"{out}/{table}")
+    classified.where(F.col("reason").isNotNull()).drop("copies").write.mode("overwrite").parquet(f"{out}/_quarantine/{table}")
+    counts = classified.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count_if(F.col("reason").isNull()).alias("written"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
     return int(counts["read"]), int(counts["written"]), int(counts["rejected"])
 
 
@@ -71,11 +66,12 @@ LOAD_REPORT = T.StructType([
 def load_store_tables(spark: SparkSession, path: str, out: str | None = None, parallel: int = 4) -> DataFrame:
     """Curate the eight store tables under ``path`` into ``out`` and report the row counts.
 
-    ``out`` defaults to ``tables/curated`` below the shared checkpoint folder.
-    ``rows_read = rows_written + rows_rejected + exact repeats dropped``.
+    ``out`` defaults to a folder of this store's own below the shared checkpoint
+    folder.  Rows that are equal in every column are kept once, rejected ones
+    too: ``rows_read = rows_written + rows_rejected + exact repeats dropped``.
     Up to ``parallel`` tables are loaded at once from driver threads.
     """
-    target = (out or default_table_path(spark, "curated")).rstrip("/")
+    target = (out or default_table_path(spark, f"curated-{hashlib.sha1(path.rstrip('/').encode()).hexdigest()[:12]}")).rstrip("/")
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         report = list(pool.map(lambda table: (table, *load_table(spark, path, table, target)), TABLES))
     return spark.createDataFrame(report, LOAD_REPORT)

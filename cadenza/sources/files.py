@@ -27,13 +27,3 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
 
-
-def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """Length in bytes and modification time (ms) of the file at ``path``; None when it is gone."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    status = fs.getFileStatus(hadoop_path)
-    return int(status.getLen()), int(status.getModificationTime())

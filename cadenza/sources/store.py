@@ -9,11 +9,13 @@ the scan because the projection is a plain ``select``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.sources.files import file_stamp, is_complete
+from cadenza.sources.files import is_complete
 
 MONEY = T.DecimalType(10, 2)
 
@@ -101,6 +103,12 @@ class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it with a foreign type."""
 
 
+def _fits(stored: T.DataType, declared: T.DataType) -> bool:
+    """False for a decimal type with more digits on either side of the point than ``declared`` keeps."""
+    return not isinstance(declared, T.DecimalType) or (
+        stored.scale <= declared.scale and stored.precision - stored.scale <= declared.precision - declared.scale)
+
+
 def table_path(path: str, table: str) -> str:
     return f"{path.rstrip('/')}/{table}.parquet"
 
@@ -112,7 +120,7 @@ def check_schema(table: str, actual: T.StructType) -> None:
         stored = found.get(field.name.lower())
         if stored is None:
             raise SchemaError(f"{table}: missing column {field.name}")
-        if not isinstance(stored, _COMPATIBLE[field.dataType]):
+        if not isinstance(stored, _COMPATIBLE[field.dataType]) or not _fits(stored, field.dataType):
             raise SchemaError(f"{table}.{field.name}: stored as {stored.simpleString()}, "
                               f"declared {field.dataType.simpleString()}")
 
@@ -128,56 +136,53 @@ def conform(table: str, df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def pin_path(path: str, table: str) -> str:
-    """Folder of the file list that pins ``table`` under ``path`` (see ``pin_table``)."""
-    return f"{path.rstrip('/')}/{table}.files"
-
-
-# File lists of finished pins by pin folder.  A finished pin is never rewritten,
-# so its list is read from storage once per process.
-_PINNED: dict[str, list[str]] = {}
+# Source folder and time of the snapshots that this process reads, by snapshot folder.
+_SNAPSHOTS: dict[str, tuple[str, str]] = {}
 
 
-def pinned_files(spark: SparkSession, path: str, table: str) -> list[str] | None:
-    """The data files pinned for ``table`` under ``path``, or None when it is not pinned."""
-    folder = pin_path(path, table)
-    if folder not in _PINNED:
-        if not is_complete(spark, folder):
-            return None
-        _PINNED[folder] = [r.file for r in spark.read.parquet(folder).select("file").collect()]
-    return _PINNED[folder]
+def _stored_files(spark: SparkSession, source: str, before: str) -> list[tuple[str, int, int]]:
+    """Per table the number and total size of the files last changed before ``before``."""
+    found = []
+    for table in TABLES:
+        files = spark.read.format("binaryFile").option("modifiedBefore", before).load(table_path(source, table))
+        found.append((table, *files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()))
+    return found
 
 
-def pin_table(spark: SparkSession, source: str, target: str, table: str) -> None:
-    """Pin the data files ``table`` has under ``source`` as ``table`` of ``target``, once.
+def fix_snapshot(spark: SparkSession, source: str, target: str) -> None:
+    """Make ``target`` stand for the tables in ``source`` as they are now.
 
-    The pin lists each file with its size and modification time, so a run
-    reads exactly those files without copying them.  Every call checks the
-    pinned files and raises if one changed or vanished: files appended to the
-    source later are simply not part of the pin.
+    Only a time is stored: files that appear later are left out of every read.
+    Every further call compares the files' number and total size with those
+    of the first one and raises if an old file was changed or has vanished.
     """
-    folder = pin_path(target, table)
+    folder = f"{target.rstrip('/')}/_snapshot"
     if not is_complete(spark, folder):
-        files = spark.read.parquet(table_path(source, table)).inputFiles()
-        rows = [(f, *file_stamp(spark, f)) for f in files]
-        (spark.createDataFrame(rows, "file string, size long, modified long").coalesce(1)
+        before = f"{dt.datetime.now(dt.timezone.utc) + dt.timedelta(milliseconds=1):%Y-%m-%dT%H:%M:%S.%f}Z"
+        rows = [(source, before, *row) for row in _stored_files(spark, source, before)]
+        (spark.createDataFrame(rows, "source string, before string, table string, files long, size long").coalesce(1)
          .write.mode("overwrite").parquet(folder))
-    for row in spark.read.parquet(folder).collect():
-        if file_stamp(spark, row.file) != (row.size, row.modified):
-            raise ValueError(f"{table}: pinned file {row.file} changed or vanished; start a new run")
+    rows = spark.read.parquet(folder).collect()
+    now = {table: (files, size) for table, files, size in _stored_files(spark, rows[0].source, rows[0].before)}
+    for row in rows:
+        if now[row.table] != (row.files, row.size):
+            raise ValueError(f"{row.table}: a file changed or vanished since the run began; start a new run")
+    _SNAPSHOTS[target.rstrip("/")] = rows[0].source, rows[0].before
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one store table under ``path`` with its declared schema.
+def raw_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One store table under ``path`` with all its stored columns.
 
-    A table pinned under ``path`` (``pin_table``) is read from its pinned files.
+    Where ``path`` is a snapshot (``fix_snapshot``), its source is read as it stood then.
     """
-    files = pinned_files(spark, path, table)
-    if files is None:
-        return conform(table, spark.read.parquet(table_path(path, table)))
-    if not files:
-        return spark.createDataFrame([], SCHEMAS[table])
-    return conform(table, spark.read.parquet(*files))
+    source, before = _SNAPSHOTS.get(path.rstrip("/"), (path, None))
+    reader = spark.read.option("modifiedBefore", before) if before else spark.read
+    return reader.parquet(table_path(source, table))
+
+
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one store table under ``path`` with its declared schema."""
+    return conform(table, raw_table(spark, path, table))
 
 
 class Store:

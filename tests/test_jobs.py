@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.plans import runs
 from cadenza.sources import curate
@@ -33,7 +37,6 @@ def test_curation_quarantines_bad_keys(spark, tmp_path):
     genres = pq.read_table(table_path(store, "genres")).to_pylist()
     genres += [{"genre_id": None, "name": "Nameless"}, {"genre_id": 2, "name": "Jazz again"},
                {"genre_id": 1, "name": "Rock"}]
-    import pyarrow as pa
     pq.write_table(pa.Table.from_pylist(genres, schema=pq.read_schema(table_path(store, "genres"))),
                    table_path(store, "genres"))
     out = str(tmp_path / "curated")
@@ -63,22 +66,64 @@ def test_study_run_writes_every_result_and_restarts(spark, tmp_path):
     assert (tmp_path / "run" / "results" / "null_audit" / "_SUCCESS").stat().st_mtime_ns == stamp
 
 
-def test_study_run_refuses_a_changed_pinned_file(spark, tmp_path):
+def test_study_run_refuses_a_changed_file(spark, tmp_path):
     store = write_edge_store(str(tmp_path / "store"))
     run = str(tmp_path / "run")
-    pinned = dict(runs.store_analysis_run(spark, store, run).collect())
+    in_place = dict(runs.store_analysis_run(spark, store, run).collect())
     copied = dict(runs.store_analysis_run(spark, store, str(tmp_path / "copy"), copy_input=True).collect())
-    assert pinned == copied
-    # Made-up extra genre, written over the pinned file before a restart.
+    assert in_place == copied
+    # Made-up extra genre, written over the old file before a restart.
     genres = pq.read_table(table_path(store, "genres")).to_pylist() + [{"genre_id": 99, "name": "Added"}]
-    import pyarrow as pa
-    pq.write_table(pa.Table.from_pylist(genres, schema=pq.read_schema(table_path(store, "genres"))),
-                   table_path(store, "genres"))
+    pq.write_table(pa.Table.from_pylist(genres, schema=pq.read_schema(table_path(store, "genres"))), table_path(store, "genres"))
     with pytest.raises(ValueError, match="genres"):
         runs.store_analysis_run(spark, store, run)
     assert dict(runs.store_analysis_run(spark, store, str(tmp_path / "copy"), copy_input=True).collect()) == copied
 
 
+def test_a_new_run_reads_what_was_added_since(spark, tmp_path):
+    """The store lies under a path with a blank; one table is a partitioned folder that grows between two runs."""
+    store = write_edge_store(str(tmp_path / "my store"))
+    genres = spark.read.parquet(table_path(store, "genres")).withColumn("name", F.coalesce("name", F.lit("?")))
+    os.rename(table_path(store, "genres"), str(tmp_path / "genres-before"))
+    os.rename(table_path(store, "shoppers"), str(tmp_path / "shoppers-before"))
+    spark.createDataFrame([(1, "Rock"), (2, "Jazz")], genres.schema).write.partitionBy("genre_id").parquet(table_path(store, "genres"))
+    shoppers = spark.read.parquet(str(tmp_path / "shoppers-before"))
+    shoppers.write.parquet(table_path(store, "shoppers"))
+    first = dict(runs.store_analysis_run(spark, store).collect())
+    shoppers.limit(1).withColumn("customer_id", F.lit(987).cast("long")).withColumn("country", F.lit("Atlantis")) \
+        .write.mode("append").parquet(table_path(store, "shoppers"))
+    assert dict(runs.store_analysis_run(spark, store).collect())["customers_by_country"] == first["customers_by_country"] + 1
+
+
+def test_lossy_prices_fail_the_load(spark, tmp_path):
+    store = write_edge_store(str(tmp_path / "store"))
+    tracks = pq.read_table(table_path(store, "tracks"))
+    at = tracks.schema.get_field_index("unit_price")
+    pq.write_table(tracks.set_column(at, "unit_price", tracks["unit_price"].cast(pa.decimal128(12, 4))), table_path(store, "tracks"))
+    with pytest.raises(SchemaError, match="unit_price"):
+        curate.load_store_tables(spark, store, str(tmp_path / "curated"))
+
+
+def test_release_year_is_added_once(spark, tmp_path):
+    from cadenza.plans import quality
+    store = write_edge_store(str(tmp_path / "store"))
+    altered = quality.add_release_year(spark, store)
+    assert altered.columns == ["album_id", "title", "artist_id", "ReleaseYear"]
+    assert altered.count() == pq.read_table(table_path(store, "albums")).num_rows
+    albums = pq.read_table(table_path(store, "albums"))
+    pq.write_table(albums.append_column("releaseyear", pa.array([1999] * albums.num_rows)), table_path(store, "albums"))
+    with pytest.raises(quality.ColumnExistsError):
+        quality.add_release_year(spark, store)
+
+
+def test_findings_always_have_four_rows(spark, tmp_path):
+    from cadenza.plans.findings import key_findings
+    store = write_edge_store(str(tmp_path / "store"))
+    small = {r.finding: r for r in key_findings(spark, store).collect()}
+    assert len(small) == 4 and small["highest_churn_country"].value is None
+    assert {r.finding: r.value for r in key_findings(spark, store, min_customers=1).collect()}["highest_churn_country"] is not None
+
+
 def test_catalog_table_gains_an_empty_column_once(spark):
     from cadenza.plans import quality
     path = data_dir("sf0.001")

@@ -137,3 +137,13 @@ def test_top_tracks_within_error(spark, scale):
     kth = counts[19][1]
     must = {t for t, c in counts if c > kth + lines / 500}
     assert must <= {t for t, _ in got}
+
+
+def test_components_of_a_badly_numbered_chain(spark):
+    # Neighbours alternate between both ends of the number range.
+    order = [n // 2 if n % 2 == 0 else 999 - n // 2 for n in range(1000)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
+    from cadenza.operators.graph import connected_components
+    found = connected_components(spark.range(1002), edges).collect()
+    assert {r.component for r in found if r.id < 1000} == {0}
+    assert {r.id: r.component for r in found if r.id >= 1000} == {1000: 1000, 1001: 1001}
