@@ -24,6 +24,8 @@ from cadenza.operators.graph import connected_components
 
 WORDS = 5
 SIMILARITY = 0.8
+#: Up to so many candidate texts, their short rows are sent to all executors and other texts stay where they are.
+BROADCAST_TEXTS = 250_000
 #: At most so many texts and bytes of text meet in one block.
 BLOCK_TEXTS = 1_000
 BLOCK_BYTES = 16 << 20
@@ -160,6 +162,8 @@ def near_duplicates(docs: DataFrame, recall: float = 0.999) -> DataFrame:
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"))
     members = (clusters.join(blocks, "cluster").select("key", "first_id", "cluster", "blocks",
                                                        F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block")))
+    if clusters.count() <= BROADCAST_TEXTS:
+        members = F.broadcast(members)
     held = docs.select(F.col("doc_id").alias("first_id"), text_key().alias("key"), "text")
     same_row = held["first_id"].eqNullSafe(members["first_id"]) & (held["key"] == members["key"])
     tiles = (held.join(members, same_row).select(members["key"], "text", "cluster", "block", "blocks")
