@@ -73,31 +73,37 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame
     totals = hosts.agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")).first()
     if not totals.n:
         return hosts.select("host", "n", "n_bad", F.lit(0.0).alias("bad_share"), F.lit(0.0).alias("bad_share_least"))
-    rated = hosts.withColumn("prior", F.lit((totals.n_bad + 0.5) / (totals.n + 1)))
+    rated = hosts.withColumns({"alpha": F.lit(totals.n_bad + 0.5), "beta": F.lit(totals.n - totals.n_bad + 0.5)})
     for level in _LEVELS:
-        groups = rated.groupBy(level).agg(F.sum("n").alias("level_n"), F.sum("n_bad").alias("level_bad"), F.first("prior").alias("parent"))
-        strength = F.lit(_prior_strength(groups))
+        groups = rated.groupBy(level).agg(F.sum("n").alias("level_n"), F.sum("n_bad").alias("level_bad"),
+                                          F.first("alpha").alias("alpha"), F.first("beta").alias("beta"))
+        # What the parent is known by apart from this group's own pages, which count once, below.
+        known = F.col("alpha") + F.col("beta") - F.col("level_n")
+        groups = groups.select(level, "level_n", "level_bad", known.alias("known"), ((F.col("alpha") - F.col("level_bad")) / known).alias("parent"))
+        # A parent can't vouch for more pages than it is known by.
+        strength = F.least(F.lit(_prior_strength(groups)), F.col("known"))
         alpha = F.col("level_bad") + strength * F.col("parent")
         beta = F.col("level_n") - F.col("level_bad") + strength * (1 - F.col("parent"))
-        rated = rated.drop("alpha", "beta", "prior").join(
-            groups.select(level, alpha.alias("alpha"), beta.alias("beta"), (alpha / (alpha + beta)).alias("prior")), level)
+        rated = rated.drop("alpha", "beta").join(groups.select(level, alpha.alias("alpha"), beta.alias("beta")), level)
     total = F.col("alpha") + F.col("beta")
+    share = F.col("alpha") / total
     spread = F.sqrt(F.col("alpha") * F.col("beta") / (total * total * (total + 1)))
-    return rated.select("host", "n", "n_bad", F.col("prior").alias("bad_share"),
-                        F.greatest(F.lit(0.0), F.col("prior") - deviations * spread).alias("bad_share_least"))
+    return rated.select("host", "n", "n_bad", share.alias("bad_share"),
+                        F.greatest(F.lit(0.0), share - deviations * spread).alias("bad_share_least"))
 
 
 def _prior_strength(groups: DataFrame) -> float:
     """Pages that a prior counts for, by the method of moments.
 
     The more the groups' bad counts scatter about what their parents' shares
-    predict, beyond binomial noise, the less the parents tell about them.
+    predict, beyond binomial noise, the less the parents tell about them.  They
+    always count for one page at least.
     """
     variance = F.col("parent") * (1 - F.col("parent"))
     sums = groups.agg(
         F.sum(F.pow(F.col("level_bad") - F.col("level_n") * F.col("parent"), 2) - F.col("level_n") * variance).alias("excess"),
         F.sum(F.col("level_n") * (F.col("level_n") - 1) * variance).alias("scale")).first()
-    correlation = min(0.99, max(1e-4, sums.excess / sums.scale)) if sums.scale else 0.5
+    correlation = min(0.5, max(1e-4, sums.excess / sums.scale)) if sums.scale else 0.5
     return 1 / correlation - 1
 
 
