@@ -89,9 +89,10 @@ def disclosing_terms(docs: DataFrame, least_support: int = 3, general_from: floa
     """Terms of ``docs`` (``text, email, ip, card, phone``) that give an entity away: ``term, kind``.
 
     An entity is one value that a pattern finds.  Its terms are the words
-    within ``reach`` characters.  Near copies of a text count once, by a
-    signature that they share, or every rare word of a copied text would seem
-    tied to the entities in it.  A term counts from ``least_support`` texts on.
+    within ``reach`` characters.  A term counts once it stands beside the entity
+    in ``least_support`` texts.  Near copies, told by a signature that they
+    share, are one text there, or every rare word of a copied text would seem
+    tied to the entities in it.
     ``kind`` is ``remove`` where the term's mutual information with an entity is
     at least ``remove_from`` of the entity's information, ``general`` from
     ``general_from`` on.
@@ -102,17 +103,18 @@ def disclosing_terms(docs: DataFrame, least_support: int = 3, general_from: floa
         " ", F.substr("text", F.greatest(s["start"] - reach + 1, F.lit(1)).cast("int"), F.least(s["start"], F.lit(reach)).cast("int")),
         F.substr("text", (s["end"] + 1).cast("int"), F.lit(reach)))).alias("terms"))
     mentions = (docs.where(F.size(F.concat(*PATTERNS)) > 0)
-                .select(signature, F.explode(F.transform(F.concat(*PATTERNS), near)).alias("m")).select("signature", "m.*"))
+                .select(F.monotonically_increasing_id().alias("row"), signature, F.explode(F.transform(F.concat(*PATTERNS), near)).alias("m"))
+                .select("row", "signature", "m.*"))
     mentions = stored(mentions, "mentions")
-    entities = mentions.select("entity", "signature").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = (mentions.select("entity", "signature", F.explode("terms").alias("term")).distinct()
-             .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_support))
+    entities = mentions.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    pairs = (mentions.select("entity", "row", "signature", F.explode("terms").alias("term")).distinct()
+             .groupBy("entity", "term", "signature").agg(F.count("*").alias("n")).groupBy("entity", "term")
+             .agg(F.sum("n").alias("n_both"), F.count("*").alias("support")).where(F.col("support") >= least_support))
     pairs = stored(pairs.join(entities, "entity"), "entity-terms")
-    held = docs.select(signature, F.explode(words(F.col("text"))).alias("term"))
-    counts = (held.join(pairs.select("term").distinct(), "term").groupBy("term")
-              .agg(F.approx_count_distinct("signature", 0.02).alias("n_term")))
+    held = docs.select(F.explode(words(F.col("text"))).alias("term"))
+    counts = held.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
     content = -F.log2(F.col("n_entity") / total)
-    shared = F.log2(F.col("n_both") * F.lit(float(total)) / (F.greatest("n_term", "n_both") * F.col("n_entity")))
+    shared = F.log2(F.col("n_both") * F.lit(float(total)) / (F.col("n_term") * F.col("n_entity")))
     return (pairs.join(counts, "term").where(F.col("n_entity") < total).groupBy("term").agg(F.max(shared / content).alias("share"))
             .where(F.col("share") >= general_from)
             .select("term", F.when(F.col("share") >= remove_from, "remove").otherwise("general").alias("kind")))
