@@ -131,6 +131,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     terms = stored(disclosing_terms(found), "disclosing-terms")
     held = (found.select(F.xxhash64("text").alias("key"), F.explode(words(F.col("text"))).alias("term")).join(terms, "term")
             .groupBy("key").agg(*(F.collect_set(F.when(F.col("kind") == k, F.col("term"))).alias(f"{k}_terms") for k in ("general", "remove"))))
+    # Few texts hold such terms.  Stored, their size is known before the join, and the texts need no shuffle while it is small.
+    held = stored(held, "held-terms")
     rows = found.join(held, F.xxhash64("text") == F.col("key"), "left")
 
     def spans(kind: str) -> Column:
