@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.dates import complete_hours
-from cadenza.functions.money import line_amount, money
+from cadenza.functions.money import money
+from cadenza.operators.customers import invoice_totals
+from cadenza.operators.lines import catalog, revenue_by_track, unique_lines
 from cadenza.session import shared_base
 from cadenza.sources.store import SCHEMAS, Store, table_path
-from cadenza.streaming.sinks import read_current, read_version_before, write_version
+from cadenza.streaming.sinks import read_current, read_with_changes, write_changes, write_version
 
 
 def stream_table(spark: SparkSession, location: str, table: str,
@@ -61,30 +63,33 @@ def start_daily_revenue(spark: SparkSession, source: str, sink: str, checkpoint:
                   foreachBatch=lambda batch, batch_id: write_version(batch, sink, batch_id))
 
 
-def merge_customer_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int) -> None:
+def merge_customer_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int, compact_every: int = 20) -> None:
     """Merge one batch of invoices into the per-customer summary by ``customer_id``.
 
-    The batch is summarised per customer, full-outer-joined with the
-    previous version and written as the next version: counts and sums add,
-    first and last purchases take the min and max.
+    A batch writes sums for its own customers only, so its cost follows the
+    batch and not the number of customers.  Every ``compact_every``-th batch
+    folds all sums so far into a new complete version, which keeps the number
+    of folders that a reader adds up small.
     """
-    updates = (batch.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-               .agg(F.count("*").alias("n"), F.sum("total").alias("s"),
-                    F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi")))
-    previous = read_version_before(spark, sink, batch_id)
-    if previous is None:
-        merged = updates.select("customer_id", F.col("n").alias("order_count"),
-                                money(F.col("s")).alias("total_spent"),
-                                F.col("lo").alias("first_purchase"), F.col("hi").alias("last_purchase"))
-    else:
-        joined = previous.join(updates, "customer_id", "full")
-        merged = joined.select(
-            "customer_id",
-            (F.coalesce("order_count", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("order_count"),
-            money(F.coalesce("total_spent", F.lit(0)) + F.coalesce("s", F.lit(0))).alias("total_spent"),
-            F.least("first_purchase", "lo").alias("first_purchase"),
-            F.greatest("last_purchase", "hi").alias("last_purchase"))
-    write_version(merged, sink, batch_id)
+    sums = invoice_totals(batch).withColumn("total_spent", money(F.col("total_spent")))
+    if (batch_id + 1) % compact_every:
+        write_changes(sums, sink, batch_id)
+        return
+    earlier = read_with_changes(spark, sink, before=batch_id)
+    write_version(sums if earlier is None else _added_up(sums.unionByName(earlier)), sink, batch_id)
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    """One row per customer from partial summaries."""
+    return sums.groupBy("customer_id").agg(
+        F.sum("order_count").alias("order_count"), money(F.sum("total_spent")).alias("total_spent"),
+        F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"))
+
+
+def read_customer_summary(spark: SparkSession, sink: str) -> DataFrame | None:
+    """The per-customer summary as of the last finished batch, or None before the first."""
+    sums = read_with_changes(spark, sink)
+    return None if sums is None else _added_up(sums)
 
 
 def start_customer_summary_upsert(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -101,20 +106,20 @@ def start_genre_revenue(spark: SparkSession, source: str, catalog_path: str, sin
     """Running line count and line revenue per genre as invoice lines arrive.
 
     Repeated ``invoice_line_id`` values are dropped across batches by a
-    streaming de-duplication whose state lives in the checkpoint.  Lines are
-    looked up in the static tracks and genres tables (a stream-static join);
-    lines with a missing track or genre are left out.
+    streaming de-duplication whose state lives in the checkpoint.  The stream
+    sums lines per track, which absorbs a hit track before the shuffle; each
+    batch then looks these sums up in the tracks and genres tables.  Lines with
+    a missing track or genre are left out.
     """
-    store = Store(spark, catalog_path)
-    genres = (store.tracks.select("track_id", "genre_id")
-              .join(store.genres.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
-              .select("track_id", "genre_name"))
     lines = stream_table(spark, source, "invoice_lines", max_files_per_trigger)
-    totals = (lines.dropDuplicates(["invoice_line_id"]).join(genres, "track_id")
-              .groupBy("genre_name")
-              .agg(F.count("*").alias("line_count"), money(F.sum(line_amount())).alias("revenue")))
-    return _start(totals, checkpoint, available_now, outputMode="complete",
-                  foreachBatch=lambda batch, batch_id: write_version(batch, sink, batch_id))
+    tracks = revenue_by_track(unique_lines(lines)).select("track_id", "lines", "revenue")
+
+    def write_genres(batch: DataFrame, batch_id: int) -> None:
+        genres = catalog(Store(spark, catalog_path), genre=True)
+        write_version(batch.join(genres, "track_id").groupBy("genre_name").agg(
+            F.sum("lines").alias("line_count"), money(F.sum("revenue")).alias("revenue")), sink, batch_id)
+
+    return _start(tracks, checkpoint, available_now, outputMode="complete", foreachBatch=write_genres)
 
 
 def late_invoices(invoices: DataFrame, late_hours: int = 24) -> DataFrame:
@@ -159,12 +164,12 @@ def streaming_customer_summary_upsert(spark: SparkSession, path: str) -> DataFra
     sink, checkpoint = _folders(spark, "customer_summary", path)
     _drain(start_customer_summary_upsert(spark, table_path(path, "invoices"), sink, checkpoint,
                                          available_now=True))
-    return read_current(spark, sink)
+    return read_customer_summary(spark, sink)
 
 
 def streaming_genre_revenue(spark: SparkSession, path: str) -> DataFrame:
     """Drain the available invoice lines through the genre revenue stream; return the table."""
-    sink, checkpoint = _folders(spark, "genre_revenue", path)
+    sink, checkpoint = _folders(spark, "genre_revenue_by_track", path)
     _drain(start_genre_revenue(spark, table_path(path, "invoice_lines"), path, sink, checkpoint,
                                available_now=True))
     return read_current(spark, sink)
@@ -177,8 +182,6 @@ def streaming_late_invoice_monitor(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-
-
 # After the whole input has arrived, each stream's table equals a plain aggregate of the table.
 STREAMING_DAILY_REVENUE_SQL = """
 SELECT CAST(invoice_date AS DATE) AS sale_date, COUNT(*) AS orders, CAST(SUM(total) AS DECIMAL(38,2)) AS revenue

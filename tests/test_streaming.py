@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.sources.store import table_path
 from cadenza.streaming import jobs
@@ -60,7 +61,18 @@ def test_customer_summary_merge_restarts_without_loss(spark, odd):
     paths = _split(table_path(odd, "invoices"), "invoices", 6, "recorded_at")
     sink = _run_in_two_steps(spark, jobs.start_customer_summary_upsert, paths)
     expected = duck(odd).sql(jobs.STREAMING_CUSTOMER_SUMMARY_UPSERT_SQL).fetchall()
-    assert as_bag(read_current(spark, sink).collect()) == as_bag(expected)
+    assert as_bag(jobs.read_customer_summary(spark, sink).collect()) == as_bag(expected)
+
+
+def test_customer_summary_survives_compaction_and_replay(spark, odd, tmp_path):
+    invoices = spark.read.parquet(table_path(odd, "invoices"))
+    sink, batches = str(tmp_path / "table"), 5
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):  # batches 1 (a complete version) and 3 are run again after a failure
+        part = invoices.where(F.pmod(F.hash("invoice_id"), F.lit(batches)) == batch_id)
+        jobs.merge_customer_batch(spark, sink, part, batch_id, compact_every=2)
+    expected = duck(odd).sql(jobs.STREAMING_CUSTOMER_SUMMARY_UPSERT_SQL).fetchall()
+    assert as_bag(jobs.read_customer_summary(spark, sink).collect()) == as_bag(expected)
+    assert sorted(os.listdir(sink)) == [f"{kind}={n:012d}" for kind, n in (("d", 0), ("d", 2), ("d", 4), ("v", 1), ("v", 3))]
 
 
 def test_genre_revenue_drops_copies_across_batches(spark, odd):
