@@ -8,6 +8,7 @@ its remaining room does (the dot-product rule for vector bin packing).
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -94,15 +95,16 @@ def pack(pieces: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class ByteTokenizer:
-    """Ids that a byte-level BPE ``tokenizers`` file gives, as little-endian 32-bit numbers.
+#: White space in the pattern's sense, and very long runs of it, less the last character where other text follows.
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_RUN = 100_000
+_LONG_BLANKS = re.compile(f"((?<!{_BLANK}){_BLANK}{{{LONG_RUN},}}(?:(?={_BLANK})|\\Z))")
 
-    Such a tokenizer never joins text across a single blank between two other
-    characters, so a text's ids are those of its blank-separated stretches in
-    a row.  Most stretches recur; their ids are remembered.
-    """
 
-    def __init__(self, file: str, most: int = 500_000):
+class ByteTokenizer:
+    """Ids that a byte-level BPE ``tokenizers`` file gives, as little-endian 32-bit numbers."""
+
+    def __init__(self, file: str):
         special = {t.content: i for i, t in Tokenizer.from_file(file).get_added_tokens_decoder().items()}
         with open(file, encoding="utf-8") as source:
             model = json.load(source)["model"]
@@ -112,35 +114,28 @@ class ByteTokenizer:
         tokens = list(dict.fromkeys([*letters, *merged]))
         ranks = {bytes(letters[c] for c in token): rank for rank, token in enumerate(tokens)}
         self.ids = np.array([model["vocab"][t] for t in tokens] + list(special.values()), "<u4")
-        self.coder = tiktoken.Encoding("byte level", pat_str=_SPLIT, mergeable_ranks=ranks,
-                                       special_tokens={t: len(tokens) + n for n, t in enumerate(special)})
-        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.known: dict[str, bytes] = {}
-        self.most = most
-
-    _boundary = re.compile(r"(?<=\S) (?=\S)")
-    _blanks = [chr(c) for c in range(0x3001) if chr(c).isspace()]
-
-    def _stretches(self, text: str) -> list[str]:
-        """``text`` in pieces that start at single blanks; blanks beside other white space don't count."""
-        if any(blank in text and (f" {blank}" in text or f"{blank} " in text) for blank in self._blanks):
-            first, *rest = self._boundary.split(text)
-        else:
-            first, *rest = text.split(" ")
-        return [first, *[" " + r for r in rest]]
+        self.vocabulary = {"mergeable_ranks": ranks, "special_tokens": {t: len(tokens) + n for n, t in enumerate(special)}}
+        self.coder = tiktoken.Encoding("byte level", pat_str=_SPLIT, **self.vocabulary)
+
+    @functools.cached_property
+    def blanks(self) -> tiktoken.Encoding:
+        """Encodes a run of white space as one piece; the other pattern's look-ahead runs out of stack on very long ones."""
+        return tiktoken.Encoding("blanks", pat_str=r"\s+", **self.vocabulary)
 
     def encode(self, text: str) -> bytes:
-        if self.special.search(text):
-            return self.ids[self.coder.encode(text, allowed_special="all")].tobytes()
-        stretches = self._stretches(text)
-        try:
-            return b"".join(map(self.known.__getitem__, stretches))
-        except KeyError:
-            if len(self.known) > self.most:
-                self.known.clear()
-            for stretch in set(stretches).difference(self.known):
-                self.known[stretch] = self.ids[self.coder.encode_ordinary(stretch)].tobytes()
-            return b"".join(map(self.known.__getitem__, stretches))
+        if len(text) <= LONG_RUN:
+            return self._ids(self.coder, text)
+        parts = _LONG_BLANKS.split(text)  # every second part is a long run
+        return b"".join(self._ids(self.blanks if i % 2 else self.coder, part) for i, part in enumerate(parts))
+
+    def _ids(self, coder: tiktoken.Encoding, text: str) -> bytes:
+        return self.ids[coder.encode_to_numpy(text, allowed_special="all")].tobytes()
+
+
+@functools.lru_cache(maxsize=1)
+def byte_tokenizer(file: str) -> ByteTokenizer:
+    """The tokenizer in ``file``, loaded once per Python worker rather than once per task."""
+    return ByteTokenizer(file)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), prompt: str | None = None) -> DataFrame:
@@ -155,7 +150,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(),
     shuffled, and only its last sequence can stay far from full.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = ByteTokenizer(tokenizer), TaskContext.get().partitionId() << 33
+        encoder, sequence = byte_tokenizer(tokenizer), TaskContext.get().partitionId() << 33
         texts: dict[int, tuple[object, bytes]] = {}
         waiting: list[Piece] = []
         row = 0

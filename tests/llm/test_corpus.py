@@ -124,6 +124,18 @@ def test_packing_keeps_every_id_within_the_limits(spark):
         assert sum(max(0, m.start + m.length - max(m.start, asked)) for m in members) <= 200
 
 
+def test_ids_equal_those_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+    own, library = packing.byte_tokenizer(packing.tokenizer_file()), Tokenizer.from_file(packing.tokenizer_file())
+    parts = ["a", "Zz", "é", "日本", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u200b", "'s", "12", "#!", "😀", ".", "<|endoftext|>", "\x1c", "\x85", "\u0301"]
+    draw = np.random.default_rng(11)
+    texts = ["".join(draw.choice(parts, size)) for size in draw.integers(0, 25, 3_000)]
+    texts += [f"{before}{blank * 100_001}{after}" for blank in (" ", "\n") for before in ("", "a") for after in ("", "b", "1  ")]
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert own.encode(" " * 3_000_000 + "x")
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = [None, "", "<p>é</p>" * 900, "same", "same", "quotes WARC/1.1\r\nWARC-Type: x\r\n\r\nWARC-Segment-Number: 2\r\n\r\n", "日本\r\n\r\n0\r\n\r\n"]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a.b/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
