@@ -53,28 +53,39 @@ ROWS = {
                       (7, 1, "1.00", 1), (9, 2, "1.00", 3)],
 }
 
+#: The same catalog and shoppers with a repeated line, a refund, a null price, an unknown track, invoices of no and
+#: of an unknown customer, and one recorded five days after its sale.
+AWKWARD_ROWS = ROWS | {
+    "invoices": [(1, 1, "2020-01-10", "Fresno", "CA", "USA", "3.00"), (2, None, "2020-01-20", "Fresno", "CA", "USA", "2.00"),
+                 (3, 99, "2020-02-10", "Albany", "NY", "USA", "1.00"),
+                 (4, 1, "2020-03-10", "Fresno", "CA", "USA", "4.00", "2020-03-15"),
+                 (5, 3, "2020-03-20", "Paris", None, "France", "1.00")],
+    "invoice_lines": [(1, 1, "1.00", 2), (1, 3, "1.00", 1), (2, 1, "1.00", 2), (3, 2, "1.00", 1), (4, 1, "1.00", -1),
+                      (4, 3, None, 1), (4, 4, "5.00", 1), (5, 4, "1.00", 1), (5, 88, "9.00", 1), (1, 1, "1.00", 2)],
+}
+
 
-def _records(table: str) -> list[tuple]:
-    rows = ROWS[table]
+def _records(rows: list[tuple], table: str) -> list[tuple]:
     if table == "tracks":
         return [(*r, 1000, 2000, Decimal("0.99")) for r in rows]
     if table == "shoppers":
         return [(i, f, last, co, f"{f.lower()}@x.test", "Town", st, c, None, fax, 2)
                 for i, f, last, co, st, c, fax in rows]
     if table == "invoices":
-        return [(i, c, _d(d), "Street 1", city, st, country, None, _money(t), _d(d))
-                for i, c, d, city, st, country, t in rows]
+        return [(i, c, _d(d), "Street 1", city, st, country, None, _money(t), _d((*recorded, d)[0]))
+                for i, c, d, city, st, country, t, *recorded in rows]
     if table == "invoice_lines":
-        return [(n, inv, track, _money(price), q) for n, (inv, track, price, q) in enumerate(rows, start=1)]
+        # An equal row is a copy and has the id of the first.
+        return [(rows.index(r) + 1, r[0], r[1], _money(r[2]), r[3]) for r in rows]
     return rows
 
 
-def write_edge_store(folder: str) -> str:
-    """Write the eight tables under ``folder`` and return it."""
+def write_edge_store(folder: str, rows: dict[str, list[tuple]] = ROWS) -> str:
+    """Write the eight tables of ``rows`` under ``folder`` and return it."""
     os.makedirs(folder, exist_ok=True)
     for table, schema in SCHEMAS.items():
         fields = [pa.field(f.name, _ARROW[f.dataType.simpleString()]) for f in schema.fields]
-        columns = list(zip(*_records(table)))
+        columns = list(zip(*_records(rows[table], table)))
         arrays = [pa.array(list(col), type=field.type) for col, field in zip(columns, fields)]
         pq.write_table(pa.Table.from_arrays(arrays, schema=pa.schema(fields)), table_path(folder, table))
     return folder
