@@ -6,21 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.text import read_table, stored
+from cadenza.operators.graph import connected_components
 
 
 def boilerplate(docs: DataFrame, site: str, ratio: float, least_pages: int) -> DataFrame:
     """Hashes of the boilerplate lines of every site: ``site, drop``.
 
-    A line is boilerplate when more than ``ratio`` of the site's pages and at
-    least ``least_pages`` hold it.  At most (lines per page / ratio) lines of
-    a site can be that common, so ``drop`` stays short for a site of any size.
+    A line is common when more than ``ratio`` of the site's pages and at least
+    ``least_pages`` hold it.  Common lines are boilerplate when they stand
+    beside other text on other pages; see ``changing_blocks``.  At most (lines
+    per page / ratio) lines of a site can be that common, so ``drop`` stays
+    short for a site of any size.
     """
-    pages = docs.select(F.col(site).alias("site"), F.array_distinct(F.split("text", "\n")).alias("lines"))
+    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    pages = docs.select(F.col(site).alias("site"), F.transform(filled, lambda line: F.xxhash64(line)).alias("lines"))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = pages.select("site", F.explode("lines").alias("line")).where(F.trim("line") != "")
-    return (lines.groupBy("site", F.xxhash64("line").alias("line")).agg(F.count("*").alias("n"))
-            .where(F.col("n") >= least_pages).join(totals, "site")
-            .where(F.col("n") > ratio * F.col("pages")).groupBy("site").agg(F.collect_list("line").alias("drop")))
+    common = (pages.select("site", F.explode(F.array_distinct("lines")).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
+              .where(F.col("n") >= least_pages).join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
+              .select("site", "line", F.xxhash64("site", "line").alias("id")))
+    common = stored(common, "common-lines")
+    return (common.join(changing_blocks(pages, common, least_pages), "id", "left_semi")
+            .groupBy("site").agg(F.collect_list("line").alias("drop")))
+
+
+def changing_blocks(pages: DataFrame, common: DataFrame, least_pages: int) -> DataFrame:
+    """``id`` of the ``common`` lines whose block stands beside other text on other pages.
+
+    Copies of one article share its lines too, even when every copy has an edit
+    of its own, but there a line has mostly the same neighbours.  A menu or a
+    footer borders on text that changes from page to page.  Lines that mostly
+    stand together form a block, and one changing border tells for the whole
+    block: at least ``least_pages`` different neighbours on one side, and no
+    fewer than half the places where the line stands.
+    """
+    places = F.transform("lines", lambda line, i: F.struct(
+        line.alias("line"), F.when(i > 0, F.get("lines", i - 1)).alias("before"), F.get("lines", i + 1).alias("after")))
+    sides = F.explode(F.array(*(F.struct(F.lit(side).alias("side"), F.xxhash64("site", side).alias("other")) for side in ("before", "after"))))
+    beside = (pages.select("site", F.explode(places).alias("place")).select("site", "place.*").join(common, ["site", "line"])
+              .select("id", sides.alias("beside")).groupBy("id", "beside.side", "beside.other").agg(F.count("*").alias("n")))
+    beside = stored(beside, "line-neighbours")
+    borders = beside.groupBy("id", "side").agg(F.count("*").alias("others"), F.sum("n").alias("places"))
+    changing = borders.where((F.col("others") >= least_pages) & (2 * F.col("others") >= F.col("places"))).select("id").distinct()
+    counts = borders.where("side = 'after'").select("id", "places")
+    together = (beside.where("side = 'after'").join(counts, "id")
+                .join(counts.select(F.col("id").alias("other"), F.col("places").alias("other_places")), "other")
+                .where(2 * F.col("n") >= F.greatest("places", "other_places")).select(F.col("id").alias("src"), F.col("other").alias("dst")))
+    blocks = stored(connected_components(common.select("id"), stored(together, "line-pairs")), "line-blocks")
+    return blocks.join(blocks.join(changing, "id").select("component").distinct(), "component", "left_semi").select("id")
 
 
 def without_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05, least_pages: int = 10) -> DataFrame:

@@ -92,6 +92,16 @@ def test_boilerplate_goes_by_site(spark):
     assert sorted(r.text or "" for r in rows) == sorted([f"story {i}\n\nend {i}" for i in range(30)] + ["subscribe now", "subscribe now\nonce here", ""])
 
 
+def test_edited_copies_of_an_article_are_not_boilerplate(spark):
+    # Made-up site: a third of the pages are one article with a word changed in each copy; all have a menu and a footer.
+    article = [" ".join(prose(line, 10)) for line in range(12)]
+    copies = [[f"{text} edit{copy}" if line == copy % 12 else text for line, text in enumerate(article)] for copy in range(40)]
+    stories = [[" ".join(prose(100 + 5 * page + line, 10)) for line in range(1 + page % 5)] for page in range(80)]
+    pages = ["\n".join(["Home", "News", "About us", *own, "Imprint", "Contact"]) for own in copies + stories]
+    rows = line_dedup.without_boilerplate(documents(spark, pages)).collect()
+    assert sorted(r.text for r in rows) == sorted("\n".join(own) for own in copies + stories)
+
+
 def test_shards_are_even_gapless_and_reproducible(spark):
     for count in (0, 1, 3, 100, 5_003):
         rows = spark.range(count).select(F.when(F.col("id") > 2, F.col("id")).alias("key"), F.lit("x").alias("shard"))
