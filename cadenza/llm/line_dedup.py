@@ -9,21 +9,33 @@ from cadenza.llm.text import read_table, stored
 from cadenza.operators.graph import connected_components
 
 
-def boilerplate(docs: DataFrame, site: str, ratio: float, least_pages: int) -> DataFrame:
+#: Lines of up to so many bytes need the full share of a site's pages.
+SHORT_LINE = 10
+
+
+def boilerplate(docs: DataFrame, site: str, language: str, ratio: float, least_pages: int) -> DataFrame:
     """Hashes of the boilerplate lines of every site: ``site, drop``.
 
-    A line is common when more than ``ratio`` of the site's pages and at least
-    ``least_pages`` hold it.  Common lines are boilerplate when they stand
-    beside other text on other pages; see ``changing_blocks``.  At most (lines
-    per page / ratio) lines of a site can be that common, so ``drop`` stays
-    short for a site of any size.
+    A line is common when at least ``least_pages`` of the site's pages hold it
+    and, in the language where it is most frequent, more than a certain share
+    of them.  That share is ``ratio`` for a short line such as "Yes." and falls
+    with the length, since long lines do not repeat by chance.  Common lines
+    are boilerplate when they stand beside other text on other pages; see
+    ``changing_blocks``.  At most (bytes per page / ratio / ``SHORT_LINE``)
+    lines of a site and language can be that common, besides short ones, so
+    ``drop`` stays short for a site of any size.
     """
     filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
     pages = docs.select(F.col(site).alias("site"), F.transform(filled, lambda line: F.xxhash64(line)).alias("lines"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    common = (pages.select("site", F.explode(F.array_distinct("lines")).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= least_pages).join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
-              .select("site", "line", F.xxhash64("site", "line").alias("id")))
+    spoken = F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language")
+    totals = docs.groupBy(F.col(site).alias("site"), spoken).agg(F.count("*").alias("pages"))
+    held = F.transform(F.array_distinct(filled), lambda line: F.struct(F.xxhash64(line).alias("line"), F.octet_length(line).alias("size")))
+    counts = (docs.select(F.col(site).alias("site"), spoken, F.explode(held).alias("held")).groupBy("site", "language", "held.line")
+              .agg(F.count("*").alias("n"), F.max("held.size").alias("size")))
+    needed = ratio * F.least(F.lit(1.0), SHORT_LINE / F.col("size"))
+    common = (counts.groupBy("site", "line").agg(F.sum("n").alias("all"), F.max(F.struct("n", "language")).alias("most"), F.max("size").alias("size"))
+              .where(F.col("all") >= least_pages).select("site", "line", "size", "most.*").join(totals, ["site", "language"])
+              .where(F.col("n") > needed * F.col("pages")).select("site", "line", F.xxhash64("site", "line").alias("id")))
     common = stored(common, "common-lines")
     return (common.join(changing_blocks(pages, common, least_pages), "id", "left_semi")
             .groupBy("site").agg(F.collect_list("line").alias("drop")))
@@ -55,7 +67,8 @@ def changing_blocks(pages: DataFrame, common: DataFrame, least_pages: int) -> Da
     return blocks.join(blocks.join(changing, "id").select("component").distinct(), "component", "left_semi").select("id")
 
 
-def without_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05, least_pages: int = 10) -> DataFrame:
+def without_boilerplate(docs: DataFrame, site: str = "source", language: str = "lang", ratio: float = 0.05,
+                        least_pages: int = 10) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, plus ``lines_dropped``.
 
     All rows and columns stay; an existing ``lines_dropped`` is replaced.
@@ -67,7 +80,7 @@ def without_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.
     others = [F.col(f"row.{c}").alias(c) for c in docs.columns if c not in ("text", "lines_dropped")]
     key = F.coalesce(F.concat(F.lit("="), F.col(site).cast("string")), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), key.alias("site"))
-    common = stored(boilerplate(docs.select(key.alias("site"), "text"), "site", ratio, least_pages), "boilerplate")
+    common = stored(boilerplate(docs.select(key.alias("site"), language, "text"), "site", language, ratio, least_pages), "boilerplate")
     lines = F.split("row.text", "\n")
     rest = F.filter(lines, lambda line: ~F.array_contains("drop", F.xxhash64(line)))
     cleaned = rows.join(common, "site", "left").withColumn("rest", F.when(F.col("drop").isNotNull(), rest))
@@ -80,7 +93,7 @@ def without_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.
 
 def document_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every document without its source's boilerplate lines."""
-    return without_boilerplate(read_table(spark, path, "documents").select("doc_id", "source", "text"))
+    return without_boilerplate(read_table(spark, path, "documents").select("doc_id", "source", "lang", "text")).drop("lang")
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

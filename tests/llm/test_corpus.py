@@ -102,6 +102,15 @@ def test_edited_copies_of_an_article_are_not_boilerplate(spark):
     assert sorted(r.text for r in rows) == sorted("\n".join(own) for own in copies + stories)
 
 
+def test_long_lines_and_lines_of_one_language_need_few_pages(spark):
+    # Made-up site of 1,000 pages: a notice on 1.5% of them, a menu line on a third of the few French ones, a short word by chance.
+    notice, menu = " ".join(prose(1, 60)), "Lire la suite"
+    pages = [[f"start {page}", *[notice] * (page % 66 == 0), *[menu] * (page % 60 == 1), *["Yes."] * (page % 50 == 2), f"end {page}"] for page in range(1_000)]
+    docs = documents(spark, ["\n".join(p) for p in pages]).withColumn("lang", F.when(F.col("doc_id") % 20 == 1, "fr").otherwise("en"))
+    rows = line_dedup.without_boilerplate(docs).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: "\n".join(x for x in p if x not in (notice, menu)) for i, p in enumerate(pages)}
+
+
 def test_shards_are_even_gapless_and_reproducible(spark):
     for count in (0, 1, 3, 100, 5_003):
         rows = spark.range(count).select(F.when(F.col("id") > 2, F.col("id")).alias("key"), F.lit("x").alias("shard"))
