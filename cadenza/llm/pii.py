@@ -79,39 +79,62 @@ def patterns_found(text: Column) -> dict[str, Column]:
     return found
 
 
-def words(text: Column, shortest: int = 4) -> Column:
-    """Distinct words of ``text`` in lower case that are long enough to name something."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), f"[^{_WORD}]+")), lambda w: F.length(w) >= shortest)
+def words(text: Column) -> Column:
+    """Words of ``text`` in lower case, in their order."""
+    return F.filter(F.split(F.lower(text), f"[^{_WORD}]+"), lambda w: w != "")
 
 
-def disclosing_terms(docs: DataFrame, least_support: int = 3, general_from: float = 0.85, remove_from: float = 0.95,
-                     reach: int = 100) -> DataFrame:
+def naming_words(text: Column) -> Column:
+    """Distinct words of ``text``, in lower case, that may name something: all but those of under 4 small letters."""
+    spelled = F.filter(F.split(text, f"[^{_WORD}]+"), lambda w: (w != "") & ((F.length(w) >= 4) | (w != F.lower(w)) | (w == F.upper(w))))
+    return F.array_distinct(F.transform(spelled, lambda w: F.lower(w)))
+
+
+def copied_from(texts: DataFrame) -> DataFrame:
+    """The first ``row`` that each of ``texts`` (``row, text``) is a near copy of, or itself: ``row, original``.
+
+    Near copies share most of their five-word runs, which unrelated texts do
+    not, however many words they have in common.  Each of four signatures
+    joins the least hashes of all runs in two orders; one equal signature is enough.
+    """
+    hashed = texts.select("row", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    run = F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, 5))))
+    runs = hashed.select("row", F.slice(run, F.lit(1), F.greatest(F.size("words") - 4, F.lit(1))).alias("runs"))
+    least = lambda seed: F.array_min(F.transform("runs", lambda run: F.xxhash64(run, F.lit(seed))))
+    signatures = F.array(*(F.xxhash64(F.lit(i), least(i), least(i + 1)) for i in range(0, 8, 2)))
+    signed = stored(runs.select("row", F.explode(signatures).alias("signature")), "signatures")
+    first = signed.groupBy("signature").agg(F.min("row").alias("original"))
+    return signed.join(first, "signature").groupBy("row").agg(F.min("original").alias("original"))
+
+
+def disclosing_terms(docs: DataFrame, least_support: int = 3, general_from: float = 0.85, remove_from: float = 0.95) -> DataFrame:
     """Terms of ``docs`` (``text, email, ip, card, phone``) that give an entity away: ``term, kind``.
 
-    An entity is one value that a pattern finds.  Its terms are the words
-    within ``reach`` characters.  A term counts once it stands beside the entity
-    in ``least_support`` texts.  Near copies, told by a signature that they
-    share, are one text there, or every rare word of a copied text would seem
-    tied to the entities in it.
+    An entity is one value that a pattern finds.  Its terms are the other words
+    of the texts that hold it, wherever they stand; short ones such as "at"
+    only where they are spelled like a name.  A term counts once it stands
+    with the entity in ``least_support`` texts, so entities in fewer texts need
+    no look.  Near copies are one text there, or every rare word of a copied
+    text would seem tied to the entities in it.
     ``kind`` is ``remove`` where the term's mutual information with an entity is
     at least ``remove_from`` of the entity's information, ``general`` from
     ``general_from`` on.
     """
     total = docs.count()
-    signature = F.array_min(F.transform(words(F.col("text")), lambda w: F.xxhash64(w))).alias("signature")
-    near = lambda s: F.struct(s["value"].alias("entity"), words(F.concat_ws(
-        " ", F.substr("text", F.greatest(s["start"] - reach + 1, F.lit(1)).cast("int"), F.least(s["start"], F.lit(reach)).cast("int")),
-        F.substr("text", (s["end"] + 1).cast("int"), F.lit(reach)))).alias("terms"))
-    mentions = (docs.where(F.size(F.concat(*PATTERNS)) > 0)
-                .select(F.monotonically_increasing_id().alias("row"), signature, F.explode(F.transform(F.concat(*PATTERNS), near)).alias("m"))
-                .select("row", "signature", "m.*"))
-    mentions = stored(mentions, "mentions")
-    entities = mentions.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = (mentions.select("entity", "row", "signature", F.explode("terms").alias("term")).distinct()
-             .groupBy("entity", "term", "signature").agg(F.count("*").alias("n")).groupBy("entity", "term")
+    values = F.array_distinct(F.transform(F.concat(*PATTERNS), lambda s: s["value"]))
+    texts = docs.select("text", values.alias("entities")).where(F.size("entities") > 0)
+    texts = stored(texts.select(F.monotonically_increasing_id().alias("row"), "text", "entities"), "texts-with-entities")
+    mentions = texts.select("row", F.explode("entities").alias("entity"))
+    entities = stored(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= least_support), "entities")
+    mentions = stored(mentions.join(entities, "entity").select("row", "entity"), "mentions")
+    originals = copied_from(texts.join(mentions.select("row").distinct(), "row", "left_semi"))
+    mentions = stored(mentions.join(originals, "row"), "mentions-by-original")
+    terms = naming_words(F.replace(F.col("text"), F.col("entity"), F.lit(" ")))
+    pairs = (texts.select("row", "text").join(mentions, "row").select("entity", "original", F.explode(terms).alias("term"))
+             .groupBy("entity", "term", "original").agg(F.count("*").alias("n")).groupBy("entity", "term")
              .agg(F.sum("n").alias("n_both"), F.count("*").alias("support")).where(F.col("support") >= least_support))
     pairs = stored(pairs.join(entities, "entity"), "entity-terms")
-    held = docs.select(F.explode(words(F.col("text"))).alias("term"))
+    held = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
     counts = held.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
     content = -F.log2(F.col("n_entity") / total)
     shared = F.log2(F.col("n_both") * F.lit(float(total)) / (F.col("n_term") * F.col("n_entity")))
@@ -129,7 +152,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text")).select("doc_id", "text", *(s.alias(k) for k, s in patterns_found(F.col("text")).items()))
     terms = stored(disclosing_terms(found), "disclosing-terms")
-    held = (found.select(F.xxhash64("text").alias("key"), F.explode(words(F.col("text"))).alias("term")).join(terms, "term")
+    held = (found.select(F.xxhash64("text").alias("key"), F.explode(F.array_distinct(words(F.col("text")))).alias("term")).join(terms, "term")
             .groupBy("key").agg(*(F.collect_set(F.when(F.col("kind") == k, F.col("term"))).alias(f"{k}_terms") for k in ("general", "remove"))))
     # Few texts hold such terms.  Stored, their size is known before the join, and the texts need no shuffle while it is small.
     held = stored(held, "held-terms")

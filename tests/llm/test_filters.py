@@ -94,6 +94,17 @@ def test_terms_that_disclose_an_entity_are_removed(spark):
     assert clean[0] == "letter0 from0  at [email] about0 thing0" and clean[9] == rows[9][1]
 
 
+def test_disclosing_names_of_any_length_far_away_in_long_texts(spark):
+    # Made-up letters of one vocabulary: a short name at the top, the address at the end; edited copies of one more letter name another.
+    draw = random.Random(5)
+    prose = lambda: " ".join(draw.choices([f"word{n}" for n in range(60)], k=400))
+    copied = prose().split()
+    copies = [" ".join([*copied[:40 * i], f"edit{i}", *copied[40 * i + 1:]]) for i in range(8)]
+    texts = [f"Kim {prose()} office@x.org" for _ in range(3)] + [f"Bo {c} bo@y.org" for c in copies] + [prose() for _ in range(300)]
+    found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [s.value for s in r.remove] for r in found if r.remove or r.general} == {i: ["Kim"] for i in range(3)}
+
+
 def test_url_rules_and_parts(spark):
     urls = {"http://WWW.Example.com/en/1?x#y": ("www.example.com", "/en/1", "allow"), "http://m.example.com/en/1": ("m.example.com", "/en/1", "block"),
             "http://a.com": ("a.com", "", "allow"), "https://notnet/fr/": ("notnet", "/fr/", "allow"), "x://b.net/fr/#": ("b.net", "/fr/", "block"),
