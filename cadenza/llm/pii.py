@@ -134,8 +134,8 @@ def disclosing_terms(docs: DataFrame, least_support: int = 3, general_from: floa
              .groupBy("entity", "term", "original").agg(F.count("*").alias("n")).groupBy("entity", "term")
              .agg(F.sum("n").alias("n_both"), F.count("*").alias("support")).where(F.col("support") >= least_support))
     pairs = stored(pairs.join(entities, "entity"), "entity-terms")
-    held = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
-    counts = held.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    # Counted before they are looked up, words that most texts hold meet the candidates as one row each.
+    counts = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     content = -F.log2(F.col("n_entity") / total)
     shared = F.log2(F.col("n_both") * F.lit(float(total)) / (F.col("n_term") * F.col("n_entity")))
     return (pairs.join(counts, "term").where(F.col("n_entity") < total).groupBy("term").agg(F.max(shared / content).alias("share"))
