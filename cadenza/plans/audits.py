@@ -10,25 +10,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.dates import complete_hours
 from cadenza.functions.money import line_amount, money, rounded_ratio
+from cadenza.functions.text import folded
 from cadenza.operators.lines import unique_lines
-from cadenza.plans.sqltext import UNIQUE_LINES, ratio
+from cadenza.plans.sqltext import SQL_SPACE, UNIQUE_LINES, ratio, sql_trim
 from cadenza.sources.store import SCHEMAS, TABLES, Store
 
-# Java regular expressions with Unicode-aware \s: blank values and the white
-# space around a value.
+# A blank value, as a Java regular expression with Unicode-aware \s.
 _BLANK = r"(?U)^\s*$"
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-
-def unicode_trim(col: Column) -> Column:
-    """``col`` without leading and trailing Unicode white space."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -171,18 +165,10 @@ def null_audit_all_columns(spark: SparkSession, path: str) -> DataFrame:
     return _union(parts)
 
 
-# The same white space in DuckDB's regular expressions: separators plus control blanks.
-_SQL_SPACE = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
-
-
-def _sql_trim(column: str) -> str:
-    return f"regexp_replace({column}, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')"
-
-
 def _null_audit_sql(table: str) -> str:
     parts = []
     for field in SCHEMAS[table].fields:
-        blank = (f"COUNT(*) FILTER (WHERE regexp_matches({field.name}, '^{_SQL_SPACE}*$'))"
+        blank = (f"COUNT(*) FILTER (WHERE regexp_matches({field.name}, '^{SQL_SPACE}*$'))"
                  if isinstance(field.dataType, T.StringType) else "CAST(NULL AS BIGINT)")
         parts.append(f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, COUNT(*) AS row_count, "
                      f"COUNT(*) FILTER (WHERE {field.name} IS NULL) AS null_count, {blank} AS blank_count "
@@ -200,7 +186,7 @@ def duplicate_customer_groups(spark: SparkSession, path: str) -> DataFrame:
     ``collect_list`` whose partial step runs before the shuffle.
     """
     shoppers = Store(spark, path).shoppers
-    keyed = shoppers.select("customer_id", F.lower(unicode_trim(F.col("email"))).alias("email_key"))
+    keyed = shoppers.select("customer_id", folded(F.col("email")).alias("email_key"))
     return (keyed.where(F.col("email_key").isNotNull())
             .groupBy("email_key")
             .agg(F.count("*").alias("customer_count"),
@@ -210,7 +196,7 @@ def duplicate_customer_groups(spark: SparkSession, path: str) -> DataFrame:
 
 
 DUPLICATE_CUSTOMER_GROUPS_SQL = f"""
-SELECT lower({_sql_trim('email')}) AS email_key, COUNT(*) AS customer_count,
+SELECT lower({sql_trim('email')}) AS email_key, COUNT(*) AS customer_count,
        list_sort(list(customer_id)) AS customer_ids, MIN(customer_id) AS first_customer_id
 FROM shoppers WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 """
@@ -228,7 +214,7 @@ def country_variant_audit(spark: SparkSession, path: str) -> DataFrame:
                                ("invoices.billing_country", store.invoices, "billing_country")):
         spellings = (df.where(F.col(column).isNotNull())
                      .groupBy(F.col(column).alias("raw")).agg(F.count("*").alias("rows"))
-                     .withColumn("country_key", F.lower(unicode_trim(F.col("raw")))))
+                     .withColumn("country_key", folded(F.col("raw"))))
         parts.append(spellings.groupBy("country_key")
                      .agg(F.count("*").alias("spellings"),
                           F.sort_array(F.collect_list("raw")).alias("variants"),
@@ -239,7 +225,7 @@ def country_variant_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _variant_sql(source: str, table: str, column: str) -> str:
-    return (f"SELECT '{source}' AS source, lower({_sql_trim(column)}) AS country_key, "
+    return (f"SELECT '{source}' AS source, lower({sql_trim(column)}) AS country_key, "
             f"list_sort(list(DISTINCT {column})) AS variants, COUNT(*) AS row_count "
             f"FROM {table} WHERE {column} IS NOT NULL GROUP BY 2 HAVING COUNT(DISTINCT {column}) >= 2")
 

@@ -33,4 +33,13 @@ def complete_months(start: str, end: str) -> str:
             f" THEN 1 ELSE 0 END)")
 
 
+# White space of any script in DuckDB's regular expressions: separators plus control blanks.
+SQL_SPACE = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
+
+
+def sql_trim(column: str) -> str:
+    """DuckDB text for ``column`` without surrounding white space."""
+    return f"regexp_replace({column}, '^{SQL_SPACE}+|{SQL_SPACE}+$', '', 'g')"
+
+
 UNIQUE_LINES = "SELECT DISTINCT ON (invoice_line_id) * FROM invoice_lines"

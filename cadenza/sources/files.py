@@ -27,3 +27,8 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
 
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create an empty folder, with its parents."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
