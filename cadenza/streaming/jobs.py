@@ -39,7 +39,7 @@ def stream_table(spark: SparkSession, location: str, table: str,
     return reader.parquet(location)
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, **how) -> StreamingQuery:
+def start_query(df: DataFrame, checkpoint: str, available_now: bool, **how) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     for key, value in how.items():
         writer = getattr(writer, key)(*value) if isinstance(value, tuple) else getattr(writer, key)(value)
@@ -59,7 +59,7 @@ def start_daily_revenue(spark: SparkSession, source: str, sink: str, checkpoint:
     invoices = stream_table(spark, source, "invoices", max_files_per_trigger)
     daily = (invoices.groupBy(F.to_date("invoice_date").alias("sale_date"))
              .agg(F.count("*").alias("orders"), money(F.sum("total")).alias("revenue")))
-    return _start(daily, checkpoint, available_now, outputMode="complete",
+    return start_query(daily, checkpoint, available_now, outputMode="complete",
                   foreachBatch=lambda batch, batch_id: write_version(batch, sink, batch_id))
 
 
@@ -97,7 +97,7 @@ def start_customer_summary_upsert(spark: SparkSession, source: str, sink: str, c
                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the per-customer purchase summary current by merging each batch of invoices."""
     invoices = stream_table(spark, source, "invoices", max_files_per_trigger)
-    return _start(invoices.select("customer_id", "invoice_date", "total"), checkpoint, available_now,
+    return start_query(invoices.select("customer_id", "invoice_date", "total"), checkpoint, available_now,
                   foreachBatch=lambda batch, batch_id: merge_customer_batch(spark, sink, batch, batch_id))
 
 
@@ -119,7 +119,7 @@ def start_genre_revenue(spark: SparkSession, source: str, catalog_path: str, sin
         write_version(batch.join(genres, "track_id").groupBy("genre_name").agg(
             F.sum("lines").alias("line_count"), money(F.sum("revenue")).alias("revenue")), sink, batch_id)
 
-    return _start(tracks, checkpoint, available_now, outputMode="complete", foreachBatch=write_genres)
+    return start_query(tracks, checkpoint, available_now, outputMode="complete", foreachBatch=write_genres)
 
 
 def late_invoices(invoices: DataFrame, late_hours: int = 24) -> DataFrame:
@@ -135,18 +135,18 @@ def start_late_invoice_monitor(spark: SparkSession, source: str, sink: str, chec
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every late invoice to the alert table ``sink`` (Parquet, exactly once)."""
     invoices = stream_table(spark, source, "invoices", max_files_per_trigger)
-    return _start(late_invoices(invoices, late_hours), checkpoint, available_now,
+    return start_query(late_invoices(invoices, late_hours), checkpoint, available_now,
                   outputMode="append", format="parquet", option=("path", sink))
 
 
-def _folders(spark: SparkSession, name: str, path: str) -> tuple[str, str]:
+def default_folders(spark: SparkSession, name: str, path: str) -> tuple[str, str]:
     """Default sink and checkpoint of a job, one pair per input location."""
     digest = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
     base = f"{shared_base(spark)}/streams/{name}-{digest}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def _drain(query: StreamingQuery) -> None:
+def drain(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -154,31 +154,31 @@ def _drain(query: StreamingQuery) -> None:
 
 def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     """Drain the invoices available under ``path`` through the daily revenue stream; return the table."""
-    sink, checkpoint = _folders(spark, "daily_revenue", path)
-    _drain(start_daily_revenue(spark, table_path(path, "invoices"), sink, checkpoint, available_now=True))
+    sink, checkpoint = default_folders(spark, "daily_revenue", path)
+    drain(start_daily_revenue(spark, table_path(path, "invoices"), sink, checkpoint, available_now=True))
     return read_current(spark, sink)
 
 
 def streaming_customer_summary_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Drain the available invoices through the customer summary merge; return the summary."""
-    sink, checkpoint = _folders(spark, "customer_summary", path)
-    _drain(start_customer_summary_upsert(spark, table_path(path, "invoices"), sink, checkpoint,
+    sink, checkpoint = default_folders(spark, "customer_summary", path)
+    drain(start_customer_summary_upsert(spark, table_path(path, "invoices"), sink, checkpoint,
                                          available_now=True))
     return read_customer_summary(spark, sink)
 
 
 def streaming_genre_revenue(spark: SparkSession, path: str) -> DataFrame:
     """Drain the available invoice lines through the genre revenue stream; return the table."""
-    sink, checkpoint = _folders(spark, "genre_revenue_by_track", path)
-    _drain(start_genre_revenue(spark, table_path(path, "invoice_lines"), path, sink, checkpoint,
+    sink, checkpoint = default_folders(spark, "genre_revenue_by_track", path)
+    drain(start_genre_revenue(spark, table_path(path, "invoice_lines"), path, sink, checkpoint,
                                available_now=True))
     return read_current(spark, sink)
 
 
 def streaming_late_invoice_monitor(spark: SparkSession, path: str) -> DataFrame:
     """Drain the available invoices through the late-invoice monitor; return the alert table."""
-    sink, checkpoint = _folders(spark, "late_invoices", path)
-    _drain(start_late_invoice_monitor(spark, table_path(path, "invoices"), sink, checkpoint, available_now=True))
+    sink, checkpoint = default_folders(spark, "late_invoices", path)
+    drain(start_late_invoice_monitor(spark, table_path(path, "invoices"), sink, checkpoint, available_now=True))
     return spark.read.parquet(sink)
 
 

@@ -1,4 +1,4 @@
-"""Campaign list, sales cube, composer statements and the sales mart on small hand-made stores."""
+"""Campaigns, sales cube, statements, mart, refreshes, survival and closing on small hand-made stores."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.plans import campaigns, cube, mart, quality, royalties
+from cadenza.operators.customers import invoice_totals
+from cadenza.plans import campaigns, closing, cube, mart, quality, refresh, royalties, survival
 from cadenza.sources.published import publish, read_published
 from cadenza.sources.store import Store
+from tests.conftest import as_bag, data_dir
 from tests.edge_store import AWKWARD_ROWS, ROWS, write_edge_store
 
 
@@ -119,3 +121,56 @@ def test_release_year_again_leaves_one_table(spark, edge):
     for _ in range(2):
         assert {r.ReleaseYear for r in quality.add_release_year(spark, edge).collect()} == {None}
     assert len({t.name for t in spark.catalog.listTables()} - before) == 1
+
+
+def _files(folder):
+    return {str(p.relative_to(folder)): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_refresh_rewrites_only_what_new_invoices_touch(spark, tmp_path):
+    invoices = Store(spark, data_dir("sf0.001")).invoices
+    folder = tmp_path / "summary"
+    old, new = invoices.where("recorded_at < '2025-12-20'"), invoices.where("recorded_at >= '2025-12-20'")
+    refresh.refresh_summary(old, str(folder), buckets=40)
+    before = _files(folder)
+    assert refresh.refresh_summary(new, str(folder), buckets=40) == new.where("customer_id IS NOT NULL").count()
+    after = _files(folder)
+    touched = {r[0] for r in new.where("customer_id IS NOT NULL").select(F.pmod(F.xxhash64("customer_id"), F.lit(40))).distinct().collect()}
+    assert 0 < len(touched) < 40
+    bucket = lambda name: int(name.split("/")[0].removeprefix("bucket="))
+    assert {bucket(f) for f in before.items() ^ after.items() for f in [f[0]]} == touched
+    expected = as_bag(invoice_totals(invoices).collect())
+    assert as_bag(refresh.read_summary(spark, str(folder)).collect()) == expected
+    # Some invoices again, old and new ones: nothing changes.
+    assert refresh.refresh_summary(invoices.where("invoice_id % 3 = 0"), str(folder), buckets=40) == 0
+    assert _files(folder) == after
+
+
+def test_survival_curve_against_a_plain_estimate(spark):
+    # Made-up lives: tenure in months and whether the customer left.
+    lives = [("X", 0, True), ("X", 0, False), ("X", 2, True), ("X", 2, True), ("X", 5, False), ("Y", 3, True), ("Y", 1, False), (None, 4, False)]
+    rows = survival.kaplan_meier(spark.createDataFrame(lives, "country string, tenure long, ended boolean"), "country", "tenure", "ended").collect()
+    for r in rows:
+        share = 1.0
+        for t in sorted({t for c, t, _ in lives if c == r.country and t <= r.tenure}):
+            at_risk = sum(c == r.country and u >= t for c, u, _ in lives)
+            share *= 1 - sum(c == r.country and u == t and gone for c, u, gone in lives) / at_risk
+        assert r.survival == pytest.approx(share, abs=1e-12)
+    assert len(rows) == 6 and {r.survival for r in rows if r.country == "Y"} == {1.0, 0.0}
+
+
+def test_close_report_uses_nothing_recorded_later(spark, tmp_path):
+    rows = ROWS | {"invoices": [(1, 1, "2020-01-10", None, None, None, "10.00"), (2, 1, "2020-01-31", None, None, None, "5.00", "2020-02-01"),
+                                (3, 1, "2020-02-10", None, None, None, "20.00"), (4, 1, "2020-02-28", None, None, None, "1.00", "2020-04-30")]}
+    report = closing.monthly_close_report(spark, write_edge_store(str(tmp_path / "store"), rows)).orderBy("month_start").collect()
+    assert [tuple(str(v) for v in r) for r in report] == [
+        ("2020-01-01", "10.00", "0.00", "None", "15.00"), ("2020-02-01", "20.00", "5.00", "30.00", "21.00"),
+        ("2020-03-01", "0.00", "0.00", "0.00", "0.00"), ("2020-04-01", "0.00", "1.00", "0.00", "0.00")]
+
+
+def test_estimate_at_close_beats_the_known_revenue(spark):
+    """Held-out months: the estimate made at close is nearer to the final revenue than what was known by then."""
+    report = closing.monthly_close_report(spark, data_dir("sf0.1")).orderBy("month_start").collect()
+    judged = [r for r in report[12:] if r.final_revenue]
+    miss = lambda column: sum(abs(r[column] - r.final_revenue) for r in judged)
+    assert miss("expected_revenue") < 0.8 * float(miss("revenue_at_close"))
