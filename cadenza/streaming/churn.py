@@ -80,23 +80,27 @@ def _follow(months: int):
         now = alerts(periods, churned)
         changed = [(last, now.get(last), last not in now) for last in {**before, **now} if last not in now or now[last] != before.get(last, 0)]
         if changed:
-            last, returned, withdrawn = zip(*changed)
-            yield pd.DataFrame({"customer_id": key[0], "last_purchase": pd.to_datetime(pd.Series(last), unit="us"),
-                                "returned_at": pd.to_datetime(pd.Series(returned, dtype="Int64"), unit="us"), "withdrawn": withdrawn})
+            yield pd.DataFrame([(key[0], last, last if returned is None else returned, withdrawn) for last, returned, withdrawn in changed],
+                               columns=["customer_id", "last", "returned", "withdrawn"])
     return follow
 
 
 def churn_changes(invoices: DataFrame, months: int = 3) -> DataFrame:
     """Alerts as a stream of invoices raises, ends (``returned_at``) and withdraws them (``withdrawn``)."""
-    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("invoice_date"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    at = F.timestamp_diff("MICROSECOND", epoch, F.col("invoice_date"))
     clocks = F.array(F.timestamp_micros("at"), F.lit(None).cast("timestamp"))
     rows = (invoices.select("customer_id", at.alias("at")).select("customer_id", "at", F.explode(clocks).alias("clock"))
             .withWatermark("clock", "0 seconds")
             # One expression on both columns: Spark must not drop invoices without a customer before they moved the clock.
             .where(F.when(F.col("clock").isNull(), F.col("customer_id").isNotNull())))
-    return rows.select("customer_id", "at", "clock").groupBy("customer_id").applyInPandasWithState(
-        _follow(months), "customer_id long, last_purchase timestamp_ntz, returned_at timestamp_ntz, withdrawn boolean",
+    changes = rows.groupBy("customer_id").applyInPandasWithState(
+        _follow(months), "customer_id long, last long, returned long, withdrawn boolean",
         "starts array<long>, ends array<long>, churned boolean", "update", GroupStateTimeout.EventTimeTimeout)
+    moment = lambda micros: F.timestamp_add("MICROSECOND", micros, epoch)
+    # Whoever has not returned comes with its last purchase in that place.
+    return changes.select("customer_id", moment(F.col("last")).alias("last_purchase"),
+                          moment(F.nullif("returned", "last")).alias("returned_at"), "withdrawn")
 
 
 def _latest(changes: DataFrame) -> DataFrame:
