@@ -1,14 +1,15 @@
-"""Lists for marketing: whom to offer what."""
+"""Marketing: whom to offer what, and whether discounts win customers who stay."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.money import line_amount
-from cadenza.operators.customers import shopper_summary
+from cadenza.functions.dates import complete_months
+from cadenza.functions.money import line_amount, money, rounded_ratio
+from cadenza.operators.customers import latest_sale, shopper_summary
 from cadenza.operators.lines import catalog, sold_lines, unique_lines
-from cadenza.plans.sqltext import UNIQUE_LINES, complete_months as months_sql
+from cadenza.plans.sqltext import UNIQUE_LINES, complete_months as months_sql, ratio
 from cadenza.session import default_table_path
 from cadenza.sources.published import publish, stored
 from cadenza.sources.store import Store
@@ -109,3 +110,77 @@ SELECT r.customer_id, r.email, CAST(r.idle AS BIGINT) AS months_inactive,
        CASE WHEN r.idle >= 6 THEN 'high_risk' ELSE 'medium_risk' END AS risk_segment, f.name AS genre_name, o.track_id
 FROM risk r LEFT JOIN favourite f ON f.customer_id = r.customer_id LEFT JOIN offer o ON o.customer_id = r.customer_id
 """
+
+
+def album_completion_offers(spark: SparkSession, path: str, min_pct: int = 50) -> DataFrame:
+    """Shoppers who own at least ``min_pct`` percent of an album, but not all, with the tracks they lack and their price.
+
+    Shoppers meet an album only once they own enough of it, and then as one row
+    with its list of tracks, so nothing grows with shoppers times tracks.
+    """
+    store = Store(spark, path)
+    tracks = store.tracks.join(store.albums.select("album_id", F.col("title").alias("album_title")), "album_id")
+    albums = tracks.groupBy("album_id", "album_title").agg(
+        F.count("*").alias("n_tracks"), F.sort_array(F.collect_list(F.struct("track_id", "unit_price"))).alias("tracks"))
+    buyers = store.invoices.select("invoice_id", "customer_id").join(store.shoppers.select("customer_id"), "customer_id", "left_semi")
+    owned = (store.invoice_lines.select("invoice_id", "track_id").join(buyers, "invoice_id").select("customer_id", "track_id").distinct()
+             .join(tracks.select("track_id", "album_id"), "track_id")
+             .groupBy("customer_id", "album_id").agg(F.count("*").alias("owned_tracks"), F.collect_list("track_id").alias("owned")))
+    partial = owned.join(albums, "album_id").where(
+        (F.col("owned_tracks") * 100 >= F.col("n_tracks") * min_pct) & (F.col("owned_tracks") < F.col("n_tracks")))
+    missing = F.filter("tracks", lambda t: ~F.array_contains("owned", t["track_id"]))
+    price = F.aggregate("missing", F.lit(0).cast("decimal(38,2)"), lambda total, t: money(total + F.coalesce(t["unit_price"], F.lit(0))))
+    return (partial.withColumn("missing", missing)
+            .select("customer_id", "album_id", "album_title", "owned_tracks", F.col("missing.track_id").alias("missing_track_ids"),
+                    price.alias("missing_price")))
+
+
+ALBUM_COMPLETION_OFFERS_SQL = """
+WITH t AS (SELECT t.*, a.title FROM tracks t JOIN albums a ON a.album_id = t.album_id),
+o AS (SELECT DISTINCT c.customer_id, l.track_id FROM shoppers c JOIN invoices i ON i.customer_id = c.customer_id
+      JOIN invoice_lines l ON l.invoice_id = i.invoice_id),
+p AS (SELECT DISTINCT o.customer_id, t.album_id FROM o JOIN t ON t.track_id = o.track_id)
+SELECT p.customer_id, p.album_id, t.title AS album_title, COUNT(o.track_id) AS owned_tracks,
+       list(t.track_id ORDER BY t.track_id) FILTER (WHERE o.track_id IS NULL) AS missing_track_ids,
+       CAST(SUM(t.unit_price) FILTER (WHERE o.track_id IS NULL) AS DECIMAL(38,2)) AS missing_price
+FROM p JOIN t ON t.album_id = p.album_id LEFT JOIN o ON o.customer_id = p.customer_id AND o.track_id = t.track_id
+GROUP BY 1, 2, 3 HAVING COUNT(o.track_id) < COUNT(*) AND 100 * COUNT(o.track_id) >= 50 * COUNT(*)
+"""
+
+
+def first_order_discount_effect(spark: SparkSession, path: str, months: int = 6) -> DataFrame:
+    """How many customers came back within ``months`` months of a discounted first order, and of a full-price one.
+
+    A first order is discounted if any of its lines cost less than the track's
+    list price.  Customers whose first order has no lines, or is too recent to
+    have had the time to come back, are left out.
+    """
+    store = Store(spark, path)
+    invoices = store.invoices.where(F.col("customer_id").isNotNull()).select("customer_id", "invoice_id", "invoice_date")
+    first = invoices.groupBy("customer_id").agg(F.min(F.struct("invoice_date", "invoice_id")).alias("first")).select(
+        "customer_id", F.col("first.invoice_id").alias("first_id"), F.col("first.invoice_date").alias("first_date"))
+    first = first.withColumn("latest", latest_sale(store.invoices)).where(complete_months(F.col("first_date"), F.col("latest")) >= months)
+    second = invoices.join(first, "customer_id").where("invoice_id != first_id").groupBy("customer_id").agg(F.min("invoice_date").alias("second_date"))
+    list_price = store.tracks.select("track_id", F.col("unit_price").alias("list_price"))
+    lines = store.invoice_lines.join(first.select(F.col("first_id").alias("invoice_id")), "invoice_id", "left_semi").join(list_price, "track_id", "left")
+    discounted = lines.groupBy(F.col("invoice_id").alias("first_id")).agg(
+        F.coalesce(F.bool_or(F.col("unit_price") < F.col("list_price")), F.lit(False)).alias("discounted"))
+    back = F.coalesce(complete_months(F.col("first_date"), F.col("second_date")) < months, F.lit(False))
+    return (first.join(discounted, "first_id").join(second, "customer_id", "left")
+            .groupBy(F.when(F.col("discounted"), "discounted").otherwise("full_price").alias("first_order"))
+            .agg(F.count("*").alias("customers"), F.count_if(back).alias("returned"))
+            .withColumn("returned_pct", rounded_ratio(F.col("returned"), F.col("customers"), num_scale=0, times=100)))
+
+
+FIRST_ORDER_DISCOUNT_EFFECT_SQL = f"""
+WITH f AS (SELECT *, (SELECT max(invoice_date) FROM invoices) AS latest FROM invoices WHERE customer_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY invoice_date, invoice_id) = 1),
+d AS (SELECT f.customer_id, COALESCE(bool_or(l.unit_price < t.unit_price), FALSE) AS cheap,
+             EXISTS (SELECT 1 FROM invoices i WHERE i.customer_id = f.customer_id AND i.invoice_id <> f.invoice_id
+                     AND {months_sql('f.invoice_date', 'i.invoice_date')} < 6) AS back
+      FROM f JOIN invoice_lines l ON l.invoice_id = f.invoice_id LEFT JOIN tracks t ON t.track_id = l.track_id
+      WHERE {months_sql('f.invoice_date', 'f.latest')} >= 6 GROUP BY f.customer_id, f.invoice_id, f.invoice_date)
+SELECT CASE WHEN cheap THEN 'discounted' ELSE 'full_price' END AS first_order, COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE back) AS returned, {ratio('COUNT(*) FILTER (WHERE back) * 100', 'COUNT(*)')} AS returned_pct
+FROM d GROUP BY 1
+"""
