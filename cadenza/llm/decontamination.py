@@ -29,8 +29,8 @@ def _slots(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) & _MASK
 
 
-def _slot(word):
-    return F.crc32(word).bitwiseAND(_MASK)
+def slot_of(value):
+    return F.crc32(value).bitwiseAND(_MASK)
 
 
 def passages(benchmark: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def passages(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(cut, f"item_id {kind}, words array<string>").distinct()
 
 
-def _bitmap(slots: DataFrame) -> bytes:
+def slot_bitmap(slots: DataFrame) -> bytes:
     """The slots in column ``slot`` as a bitmap, whose size is fixed however many slots there are."""
     bits = np.zeros(1 << SLOT_BITS - 6, np.int64)
     filled = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(
@@ -62,9 +62,18 @@ def _test(bitmap: bytes) -> np.ndarray:
     return np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").view(bool)
 
 
+def in_slots(bitmap: bytes):
+    """A function that tells for a column of slots whether ``bitmap`` has them; null where the slot is null."""
+    @F.arrow_udf("boolean")
+    def held(slots: pa.Array) -> pa.Array:
+        return pa.array(_test(bitmap)).take(slots)
+
+    return held
+
+
 def _word_counts(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """How often the words of ``vocabulary`` stand in all documents: ``slot, n``."""
-    bitmap = _bitmap(vocabulary)
+    bitmap = slot_bitmap(vocabulary)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, total = _test(bitmap), np.zeros(1 << SLOT_BITS, np.int64)
@@ -84,7 +93,7 @@ def _candidates(docs: DataFrame, rare: DataFrame) -> DataFrame:
     Each row also yields one row that stands for the document itself; its
     ``slot`` is negative and joins with nothing.
     """
-    bitmap = _bitmap(rare)
+    bitmap = slot_bitmap(rare)
     names = ["doc_id", "key", "n_words", "slot", "at", "lead", "around"]
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +125,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null text has no words.  Items with a null id count towards ``n_hit`` only.
     """
     runs = stored(passages(benchmark).withColumn("run", F.xxhash64("words")), "passages")
-    tokens = runs.select("run", F.posexplode("words").alias("place", "word")).distinct().withColumn("slot", _slot("word"))
+    tokens = runs.select("run", F.posexplode("words").alias("place", "word")).distinct().withColumn("slot", slot_of("word"))
     counts = _word_counts(docs, tokens.select("slot"))
     # A passage none of whose words any document holds stays out of the join.
     rarest = (tokens.join(counts, "slot").groupBy("run").agg(F.min(F.struct("n", "place", "slot")).alias("rarest"))
@@ -146,4 +155,4 @@ def document_contamination(spark: SparkSession, path: str) -> DataFrame:
 def without_contaminated(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """``docs`` less those that hold a benchmark passage; rows with a null id are judged by their text."""
     bad = contamination(docs, read_table(spark, path, "benchmark")).where("n_hit > 0").select(F.col("key").alias("bad")).distinct()
-    return docs.join(bad, F.xxhash64(docs["text"]) == F.col("bad"), "left_anti")
+    return docs.join(bad, F.xxhash64(docs["text"]) == bad["bad"], "left_anti")

@@ -16,8 +16,8 @@ SHORT_LINE = 10
 def boilerplate(docs: DataFrame, site: str, language: str, ratio: float, least_pages: int) -> DataFrame:
     """Hashes of the boilerplate lines of every site: ``site, drop``.
 
-    A line is common when at least ``least_pages`` of the site's pages hold it
-    and, in the language where it is most frequent, more than a certain share
+    A line is common when at least ``least_pages`` of the site's pages hold it,
+    or half of them if the site is smaller but never under three, and, in the language where it is most frequent, more than a certain share
     of them.  That share is ``ratio`` for a short line such as "Yes." and falls
     with the length, since long lines do not repeat by chance.  Common lines
     are boilerplate when they stand beside other text on other pages; see
@@ -33,23 +33,25 @@ def boilerplate(docs: DataFrame, site: str, language: str, ratio: float, least_p
     counts = (docs.select(F.col(site).alias("site"), spoken, F.explode(held).alias("held")).groupBy("site", "language", "held.line")
               .agg(F.count("*").alias("n"), F.max("held.size").alias("size")))
     needed = ratio * F.least(F.lit(1.0), SHORT_LINE / F.col("size"))
+    sites = totals.groupBy("site").agg(F.greatest(F.lit(3), F.least(F.lit(least_pages), F.ceil(F.sum("pages") / 2))).alias("enough"))
     common = (counts.groupBy("site", "line").agg(F.sum("n").alias("all"), F.max(F.struct("n", "language")).alias("most"), F.max("size").alias("size"))
-              .where(F.col("all") >= least_pages).select("site", "line", "size", "most.*").join(totals, ["site", "language"])
-              .where(F.col("n") > needed * F.col("pages")).select("site", "line", F.xxhash64("site", "line").alias("id")))
+              .join(sites, "site").where(F.col("all") >= F.col("enough")).select("site", "line", "size", "enough", "most.*")
+              .join(totals, ["site", "language"]).where(F.col("n") > needed * F.col("pages"))
+              .select("site", "line", "enough", F.xxhash64("site", "line").alias("id")))
     common = stored(common, "common-lines")
-    return (common.join(changing_blocks(pages, common, least_pages), "id", "left_semi")
+    return (common.join(changing_blocks(pages, common), "id", "left_semi")
             .groupBy("site").agg(F.collect_list("line").alias("drop")))
 
 
-def changing_blocks(pages: DataFrame, common: DataFrame, least_pages: int) -> DataFrame:
+def changing_blocks(pages: DataFrame, common: DataFrame) -> DataFrame:
     """``id`` of the ``common`` lines whose block stands beside other text on other pages.
 
     Copies of one article share its lines too, even when every copy has an edit
     of its own, but there a line has mostly the same neighbours.  A menu or a
     footer borders on text that changes from page to page.  Lines that mostly
     stand together form a block, and one changing border tells for the whole
-    block: at least ``least_pages`` different neighbours on one side, and no
-    fewer than half the places where the line stands.
+    block: as many different neighbours on one side as pages make a line common
+    (``enough``), and no fewer than half the places where the line stands.
     """
     places = F.transform("lines", lambda line, i: F.struct(
         line.alias("line"), F.when(i > 0, F.get("lines", i - 1)).alias("before"), F.get("lines", i + 1).alias("after")))
@@ -58,7 +60,8 @@ def changing_blocks(pages: DataFrame, common: DataFrame, least_pages: int) -> Da
               .select("id", sides.alias("beside")).groupBy("id", "beside.side", "beside.other").agg(F.count("*").alias("n")))
     beside = stored(beside, "line-neighbours")
     borders = beside.groupBy("id", "side").agg(F.count("*").alias("others"), F.sum("n").alias("places"))
-    changing = borders.where((F.col("others") >= least_pages) & (2 * F.col("others") >= F.col("places"))).select("id").distinct()
+    changing = (borders.join(common.select("id", "enough"), "id")
+                .where((F.col("others") >= F.col("enough")) & (2 * F.col("others") >= F.col("places"))).select("id").distinct())
     counts = borders.where("side = 'after'").select("id", "places")
     together = (beside.where("side = 'after'").join(counts, "id")
                 .join(counts.select(F.col("id").alias("other"), F.col("places").alias("other_places")), "other")

@@ -10,6 +10,7 @@ in one task and no list of pairs is ever written.
 
 from __future__ import annotations
 
+import functools
 import math
 import zlib
 from collections.abc import Iterable, Iterator
@@ -19,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.decontamination import in_slots, slot_bitmap, slot_of
 from cadenza.llm.text import folded_words, read_table, stored
 from cadenza.operators.graph import connected_components
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Up to so many candidate texts, their short rows are sent to all executors and other texts stay where they are.
-BROADCAST_TEXTS = 250_000
 #: At most so many texts and bytes of text meet in one block.
 BLOCK_TEXTS = 1_000
 BLOCK_BYTES = 16 << 20
@@ -59,9 +59,15 @@ def band_shape(similarity: float = SIMILARITY, recall: float = 0.999, most_hashe
     raise ValueError("no band shape reaches this recall")
 
 
+@functools.cache
+def _factors(hashes: int) -> np.ndarray:
+    """Odd factors, one per hash function."""
+    return np.random.default_rng(7).integers(1, 2 ** 63, hashes, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def band_hashes(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One hash per band of the MinHash signature of ``grams``."""
-    factors = np.random.default_rng(7).integers(1, 2 ** 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = _factors(bands * rows)
     least = np.full(bands * rows, np.iinfo(np.uint64).max)
     for i in range(0, len(grams), 1_024):
         part = grams[i:i + 1_024, None] * factors
@@ -162,9 +168,9 @@ def near_duplicates(docs: DataFrame, recall: float = 0.999) -> DataFrame:
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"))
     members = (clusters.join(blocks, "cluster").select("key", "first_id", "cluster", "blocks",
                                                        F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block")))
-    if clusters.count() <= BROADCAST_TEXTS:
-        members = F.broadcast(members)
-    held = docs.select(F.col("doc_id").alias("first_id"), text_key().alias("key"), "text")
+    # Only texts in a candidate's slot set out for the join; the bitmap of the slots has one size however many there are.
+    candidate = in_slots(slot_bitmap(clusters.select(slot_of("key").alias("slot"))))
+    held = docs.select(F.col("doc_id").alias("first_id"), text_key().alias("key"), "text").where(candidate(slot_of("key")))
     same_row = held["first_id"].eqNullSafe(members["first_id"]) & (held["key"] == members["key"])
     tiles = (held.join(members, same_row).select(members["key"], "text", "cluster", "block", "blocks")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

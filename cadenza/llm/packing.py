@@ -151,7 +151,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(),
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sequence = byte_tokenizer(tokenizer), TaskContext.get().partitionId() << 33
-        texts: dict[int, tuple[object, bytes]] = {}
+        texts: dict[int, tuple[object, bytes, int, int]] = {}  # id, ids from a place on, that place, number of all ids
         waiting: list[Piece] = []
         row = 0
 
@@ -161,8 +161,8 @@ def packed_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(),
             for members in sequences:
                 offset = 0
                 for p in members:
-                    doc_id, ids = texts[p.row]
-                    rows.append((doc_id, p.start, p.end - p.start, ids[4 * p.start:4 * p.end], len(ids) // 4, sequence, offset))
+                    doc_id, ids, first, total = texts[p.row]
+                    rows.append((doc_id, p.start, p.end - p.start, ids[4 * (p.start - first):4 * (p.end - first)], total, sequence, offset))
                     offset += p.end - p.start
                 sequence += 1
             if rows:
@@ -172,12 +172,14 @@ def packed_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(),
             for doc_id, before, text in zip(*(batch[c] for c in ("doc_id", "prompt", "text"))):
                 before = encoder.encode(before.as_py() or "")
                 ids = before + encoder.encode(text.as_py() or "") + END_OF_TEXT.to_bytes(4, "little")
-                texts[row] = doc_id.as_py(), ids
+                texts[row] = doc_id.as_py(), ids, 0, len(ids) // 4
                 rest, full = Piece(row, 0, len(ids) // 4, len(before) // 4), []
                 while (at := rest.cut(limits.tokens, limits.loss_tokens)) < rest.end:
                     full.append([rest._replace(end=at)])
                     rest = rest._replace(start=at)
                 yield from placed(full)
+                # Only the end still waits for a place.
+                texts[row] = doc_id.as_py(), ids[4 * rest.start:], rest.start, len(ids) // 4
                 waiting.append(rest)
                 row += 1
                 if len(waiting) >= POOL:

@@ -3,7 +3,8 @@
 Repetitive text compresses too well and random text hardly at all.  How well
 good text compresses depends on its length, so each length has its own band;
 fixed-size chunks, which all have one length, show a bad part inside a long
-text that looks normal as a whole.
+text that looks normal as a whole.  The last chunk ends where the text ends and
+overlaps the one before; a text shorter than a chunk is judged as a whole.
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ def repeated_lines(text: bytes) -> int:
 def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple:
     """The counts and ratios of one text, in the order of the result columns."""
     words = text.split()
-    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    starts = [*range(0, len(text) - CHUNK_BYTES, CHUNK_BYTES), len(text) - CHUNK_BYTES] if len(text) >= CHUNK_BYTES else []
+    chunks = [text[i:i + CHUNK_BYTES] for i in starts]
     ratios = [len(c) / len(compressor.compress(c)) for c in chunks]
     bad = sum(not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in ratios)
     return (len(words), len(text.translate(None, _BLANKS + _CONTINUATION)), len(text) - len(text.translate(None, _SYMBOLS)),

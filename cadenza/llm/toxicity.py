@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import zlib
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.text import read_table
+from cadenza.llm.text import read_table, stored
 
 #: Letters that look like a Latin letter, each pair as look-alike and Latin letter.
 HOMOGLYPHS = ("аa вb еe ёe кk мm нh оo рp сc тt уy хx іi їi јj ѕs ԁd һh ԛq ԝw "
@@ -48,8 +50,8 @@ def fold(text: str) -> str:
 
 
 def _candidates(text: str, shortest: int, longest: int) -> set[str]:
-    """Whole words (`` word ``) and word beginnings (`` wor``) of one document."""
-    words = {w for w in fold(text).split() if len(w) >= shortest}
+    """Whole words (`` word ``) and word beginnings of ``shortest`` to ``longest`` letters (`` word``) of one document."""
+    words = set(fold(text).split())
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in range(shortest, min(longest, len(w)) + 1)}
 
 
@@ -59,7 +61,7 @@ def _signature(text: str) -> int:
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, min_support: int = 3,
-                  min_share: float = 0.01, min_weight: float = 2.5, max_terms: int = 5_000) -> Lexicon:
+                  min_share: float = 0.01, min_weight: float = 2.5) -> Lexicon:
     """Fit the lexicon on at most ``sample_rows`` labelled documents, picked by a hash of their id.
 
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id, toxic`` (rows with
@@ -93,14 +95,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
 
     counts = (sample.mapInArrow(count, "term string, clean bigint, toxic array<bigint>").groupBy("term")
               .agg(F.sum("clean").alias("clean"), F.size(F.array_distinct(F.flatten(F.collect_list("toxic")))).alias("toxic")))
-    rows = (counts.where((F.col("term") == "") | (F.col("toxic") >= min_support) & (F.col("toxic") > F.col("clean")))
-            .orderBy(F.col("term") != "", F.desc("toxic"), "clean", "term").limit(max_terms + 1).collect())
-    if not rows or rows[0].term or not rows[0].toxic:
+    counts = stored(counts.where((F.col("term") == "") | (F.col("toxic") >= min_support) & (F.col("toxic") > F.col("clean"))), "toxic-terms")
+    total = counts.where("term = ''").first()
+    if not total or not total.toxic:
         return Lexicon({}, -math.inf)
-    n_clean, n_toxic = rows[0].clean, rows[0].toxic
-    found = {r.term: r.toxic for r in rows[1:] if r.toxic >= min_share * n_toxic}
+    n_clean, n_toxic = total.clean, total.toxic
+    # A sampled document has only so many words, and each term takes its share of the documents: the list is bounded.
+    rows = counts.where((F.col("term") != "") & (F.col("toxic") >= min_share * n_toxic)).collect()
+    found = {r.term: r.toxic for r in rows}
     weights = {r.term: math.log((r.toxic + 0.5) / (n_toxic + 1)) - math.log((r.clean + 0.5) / (n_clean + 1))
-               - math.sqrt(1 / (r.toxic + 0.5) + 1 / (r.clean + 0.5)) for r in rows[1:]}
+               - math.sqrt(1 / (r.toxic + 0.5) + 1 / (r.clean + 0.5)) for r in rows}
     kept: dict[str, float] = {}
     for term in sorted(found, key=lambda t: (len(t), t)):
         if weights[term] < min_weight or any(term[:n] in kept for n in range(2, len(term))):
@@ -140,9 +144,15 @@ def score_text(column: str, lexicon: Lexicon, exceptions: Iterable[str] = EXCEPT
 def _score(text: str, automaton: ahocorasick.Automaton, prior: float) -> float:
     folded = fold(text)
     hits = [(end - size + 1, end, term, weight) for end, (size, term, weight) in automaton.iter(folded)] if len(automaton) else []
-    excused = [(start, end) for start, end, _, weight in hits if not weight]
-    found = {term: weight for start, end, term, weight in hits
-             if weight and not any(a <= start and end <= b for a, b in excused)}
+    phrases = sorted((start, end) for start, end, _, weight in hits if not weight)
+    starts, ends = [start for start, _ in phrases], [*accumulate((end for _, end in phrases), max)]
+
+    def excused(start: int, end: int) -> bool:
+        """Whether a phrase that starts no later ends no earlier."""
+        before = bisect_right(starts, start)
+        return before > 0 and ends[before - 1] >= end
+
+    found = {term: weight for start, end, term, weight in hits if weight and not excused(start, end)}
     evidence = sum(found.values()) / (1 + 0.1 * math.log1p(folded.count(" ") / 100))
     return 1 / (1 + math.exp(-max(-700.0, prior + evidence)))
 

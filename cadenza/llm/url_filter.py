@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.text import read_table
+from cadenza.llm.text import read_table, stored
 
 
 class Rule(NamedTuple):
@@ -27,6 +27,10 @@ RULES = (Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("
 #: Second-level labels under which registries sell names, as in ``example.co.uk``.
 REGISTRY_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
+#: Words that pages for spam, gambling, medicine and pornography use in their addresses.
+SPAM_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "jackpot", "pills", "poker", "porn", "sex", "slots", "spam",
+              "viagra", "xxx")
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LEVELS = ("suffix", "domain", "host")
 
@@ -50,6 +54,12 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
     return choice
 
 
+def spam_url(url: Column, words: tuple[str, ...] = SPAM_WORDS) -> Column:
+    """True when one of ``words`` stands in the url by itself, between signs or digits."""
+    found = F.split(F.lower(F.coalesce(url, F.lit(""))), "[^a-z]+")
+    return F.arrays_overlap(found, F.array(*map(F.lit, words)))
+
+
 def junk_page(html: Column, limit: float = 0.02) -> Column:
     """True when over ``limit`` of a page's characters are signs that prose and markup hardly use."""
     text = F.coalesce(html, F.lit(""))
@@ -70,6 +80,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame
              .withColumn("keep", F.when(registry, 3).otherwise(2))
              .withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - F.col("keep") + 1), F.col("keep")), "."))
              .withColumn("suffix", F.expr("substring_index(domain, '.', -(keep - 1))")).drop("keep"))
+    hosts = stored(hosts, "host-outcomes")  # each level looks at them several times, at the pages never again
     totals = hosts.agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")).first()
     if not totals.n:
         return hosts.select("host", "n", "n_bad", F.lit(0.0).alias("bad_share"), F.lit(0.0).alias("bad_share_least"))
@@ -125,5 +136,6 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, bad_limit: fl
 
 
 def page_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    """Verdict on every page's url; a page counts as bad when its text is junk."""
-    return filter_urls(read_table(spark, path, "pages").select("page_id", "url", junk_page(F.col("html")).alias("bad")))
+    """Verdict on every page's url; a page counts as bad when its address has a spam word or its text is junk."""
+    bad = spam_url(F.col("url")) | junk_page(F.col("html"))
+    return filter_urls(read_table(spark, path, "pages").select("page_id", "url", bad.alias("bad")))

@@ -9,6 +9,7 @@ starts each record, so files of any size stream through.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -21,6 +22,7 @@ from cadenza.session import shared_dir
 
 START = b"WARC/1.1\r\n"
 END = "\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 #: Digits of Spark's base-32 numbers and of RFC 4648.
 _PLAIN32, _RFC32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -34,18 +36,20 @@ def payload_digest(payload: Column) -> Column:
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Find equal payloads: ``page_id, url, html, digest, refers_to``.
+    """Find equal payloads: ``page_id, url, html, digest, refers_to``, the last being a page's own id where others refer to it.
 
     Of the pages with equal payloads of at least ``least_bytes``, the one with
     the largest ``page_id`` is stored in full and the others refer to it.  Null
-    html counts as empty.  Rows that repeat the largest id are all stored in
-    full, and so are payloads that no row with an id has.
+    html counts as empty.  Where several rows have the largest id, or none has an
+    id, all rows with the payload are stored in full: no one record could be
+    referred to.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", payload_digest(F.encode("html", "UTF-8")))
-    stored = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"))
-    refers = F.when(~F.col("page_id").eqNullSafe(F.col("refers_to")), F.col("refers_to"))
-    return rows.join(stored, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
+    equal = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest", "page_id").agg(F.count("*").alias("rows"))
+    kept = equal.groupBy("digest").agg(F.max(F.struct("page_id", "rows")).alias("kept")).where("kept.rows = 1").select("digest", "kept.page_id")
+    kept = kept.select("digest", F.col("page_id").alias("refers_to"))
+    return rows.join(kept, "digest", "left").select("page_id", "url", "html", "digest", "refers_to")
 
 
 def chunked(payload: bytes, size: int) -> bytes:
@@ -92,8 +96,16 @@ def _segments(block: bytes, size: int) -> list[bytes]:
     return [block[a:b] for a, b in zip(cuts, [*cuts[1:], len(block)])]
 
 
-def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 65_536, chunk_bytes: int = 16_384) -> None:
-    """Write one record per row of ``with_revisits``, gzip-compressed, below ``folder``."""
+def write_archives(pages: DataFrame, folder: str, captured: dt.datetime | None = None, segment_bytes: int = 65_536,
+                   chunk_bytes: int = 16_384) -> None:
+    """Write one record per row of ``with_revisits``, gzip-compressed, below ``folder``.
+
+    ``captured`` is the time in UTC that records give as their date, by default
+    now.  The record that others refer to is named after its page and payload,
+    so that they can name it without looking it up; all other names are random.
+    """
+    date = f"{captured or dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
+
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 256):
@@ -103,14 +115,14 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 65_536, c
     def record(page_id, url, html, digest, refers_to) -> Iterator[str]:
         payload = html.encode()
         page = "" if page_id is None else page_id
-        own = f"<urn:page:{page}:{uuid.uuid4().hex}>"
-        head = {"WARC-Target-URI": "".join(c if c > " " else f"%{ord(c):02X}" for c in url or ""),
+        own = f"<urn:page:{page}:{uuid.uuid4().hex if refers_to is None or refers_to != page_id else digest}>"
+        head = {"WARC-Date": date, "Content-Type": "application/http; msgtype=response", "WARC-Target-URI": "".join(c if c > " " else f"%{ord(c):02X}" for c in url or ""),
                 "WARC-Payload-Digest": f"sha1:{digest}"}
-        if refers_to is None:
+        if refers_to is None or refers_to == page_id:
             head["WARC-Type"] = "response"
             block = HTTP_HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload, chunk_bytes)
         else:
-            head |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+            head |= {"WARC-Type": "revisit", "WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{refers_to}:{digest}>"}
             block = HTTP_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload)
         parts = _segments(block, segment_bytes)
         for number, part in enumerate(parts, 1):

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
 import itertools
 import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from cadenza.llm import decontamination, line_dedup, near_duplicates, packing, sharding, warc
+import corpus_pipeline
+from cadenza.llm import decontamination, line_dedup, near_duplicates, packing, sharding, toxicity, warc
 from cadenza.llm.text import folded_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -162,4 +166,47 @@ def test_archives_give_back_every_page(spark, tmp_path):
     rows = warc.read_archives(spark, str(tmp_path / "warc")).collect()
     assert len(rows) == len(html)
     assert sorted(bytes(r.payload).decode() for r in rows if r.record_type == "response") == sorted((h or "" for i, h in enumerate(html) if i != 3))
-    assert [r.refers_to for r in rows if r.record_type == "revisit"] == ["<urn:page:4>"]
+    assert [r.refers_to for r in rows if r.record_type == "revisit"] == [r.record_id for r in rows if r.url == "http://a.b/4%0A"]
+
+
+def test_archives_are_valid_and_references_resolve(spark, tmp_path):
+    html = ["same", "same", "other", "same", "twice", "twice", None, "é" * 400]
+    pages = spark.createDataFrame([(min(i, 5) if i != 4 else 5, f"http://a.b/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    warc.write_archives(warc.with_revisits(pages), str(tmp_path / "warc"), segment_bytes=300)
+    records = "".join(gzip.open(f, "rt", newline="").read() for f in (tmp_path / "warc").glob("*.gz")).split("WARC/1.1\r\n")[1:]
+    fields = [dict(line.split(": ", 1) for line in r.split("\r\n\r\n")[0].split("\r\n")) for r in records]
+    named = [f["WARC-Record-ID"] for f in fields]
+    assert len(set(named)) == len(named) > len(html)
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", f["WARC-Date"]) and f["WARC-Type"] and f["Content-Length"] for f in fields)
+    revisits = [f for f in fields if f["WARC-Type"] == "revisit"]
+    assert len(revisits) == 2 and all(f["WARC-Refers-To"] in named and "WARC-Profile" in f for f in revisits)
+    for row in warc.read_archives(spark, str(tmp_path / "warc")).where("record_type = 'response'").collect():
+        assert row.digest == base64.b32encode(hashlib.sha1(bytes(row.payload)).digest()).decode()
+
+
+def test_small_sites_lose_their_footer(spark):
+    pages = [f"story {i}\nabout this site\nend {i}\nImprint and contact" for i in range(9)]
+    rows = line_dedup.without_boilerplate(documents(spark, pages)).collect()
+    assert sorted(r.text for r in rows) == sorted(f"story {i}\nend {i}" for i in range(9))
+    pair = ["one\nsame line\nmore", "two\nsame line\nless"]
+    assert {r.text for r in line_dedup.without_boilerplate(documents(spark, pair)).collect()} == set(pair)
+
+
+def test_every_pipeline_stage_keeps_clean_documents(spark, tmp_path):
+    # Made-up corpus: an insult, a benchmark passage, an edited copy and clean stories, with columns named like those used inside.
+    passage, story = " ".join(prose(3, 14)), prose(4, 80)
+    texts = {i: " ".join(prose(100 + i, 60)) for i in range(140)} | {i: f"{' '.join(prose(200 + i, 60))} idiot" for i in range(140, 200)}
+    texts |= {200: " ".join(story), 201: " ".join([*story[:-1], "edit"]), 202: f"{' '.join(prose(7, 30))} {passage} end"}
+    columns = "doc_id long, text string, lang string, source string, n_chars long, bad string, key string, size string"
+    docs = spark.createDataFrame([(i, t, "en", "site", len(t), "clash", "clash", "clash") for i, t in texts.items()], columns)
+    spark.createDataFrame([(i, int("idiot" in t), 1) for i, t in texts.items()], "doc_id long, toxic int, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = lambda stage, rows: (found := stage(spark, rows, str(tmp_path))).columns == docs.columns and {r.doc_id for r in found.collect()}
+    clean = set(range(140))
+    assert left(toxicity.without_toxic, docs) == clean | {200, 201, 202}
+    assert left(line_dedup.clean_lines, docs) == set(texts)
+    assert left(near_duplicates.without_near_duplicates, docs) == set(texts) - {201}
+    assert left(decontamination.without_contaminated, docs) == set(texts) - {202}
+    assert {r.doc_id for r in packing.pack_documents(spark, docs, "").collect()} == set(texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == clean | {200}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,33 @@ def test_reputation_shrinks_small_hosts(spark):
 @pytest.mark.parametrize("operator", [quality.quality_rules, pii.personal_data])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_noise_and_a_bad_end_are_rejected(spark):
+    # Made-up texts: letters drawn evenly from a large alphabet, alone and behind good text that they end.
+    draw = random.Random(9)
+    letters = string.digits + string.ascii_letters + string.punctuation
+    noise = lambda words: " ".join("".join(draw.choices(letters, k=12)) for _ in range(words))
+    good = " ".join("".join(draw.choices(["the", "er", "in", "on", "st", "al", "re", "ou", "nd", "ti"], k=draw.randint(1, 4))) for _ in range(350))
+    good = good[:2_100]
+    rows = {r.doc_id: r for r in quality.quality_rules(frame(spark, [noise(300), good + noise(150), good, None, None])).collect()}
+    assert not rows[0].kept and rows[2].kept and rows[2].bad_chunk_share == 0
+    assert not rows[1].kept and rows[1].bad_chunk_share > quality.BAD_CHUNKS
+
+
+def test_short_insults_are_learned(spark):
+    # Made-up labels: one three-letter word marks the toxic texts.
+    words = lambda i: " ".join(f"word{(i * 7 + k * 13) % 50}" for k in range(12))
+    docs = spark.createDataFrame([(i, words(i) + (" git" if i % 4 == 0 else "")) for i in range(400)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    rows = toxicity.toxicity_scores(docs, labels).collect()
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in rows)
+    assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_hosts_with_spam_addresses_are_blocked(spark):
+    urls = [f"http://cheap-pills.example.net/en/{i}" for i in range(30)] + [f"http://news{i % 5}.example.net/en/{i}" for i in range(300)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://adsorption.org/", None])), "page_id long, url string")
+    judged = pages.withColumn("bad", url_filter.spam_url(F.col("url")))
+    blocked = {r.url for r in url_filter.filter_urls(judged).where("verdict = 'block'").join(pages, "page_id").collect()}
+    assert blocked == set(urls[:30])
