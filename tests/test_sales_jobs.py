@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators.customers import invoice_totals
-from cadenza.plans import campaigns, closing, cube, mart, quality, refresh, royalties, survival
+from cadenza.plans import campaigns, closing, cube, mart, quality, refresh, retention, royalties, survival
 from cadenza.sources.published import publish, read_published
 from cadenza.sources.store import Store
 from tests.conftest import as_bag, data_dir
@@ -174,3 +174,16 @@ def test_estimate_at_close_beats_the_known_revenue(spark):
     judged = [r for r in report[12:] if r.final_revenue]
     miss = lambda column: sum(abs(r[column] - r.final_revenue) for r in judged)
     assert miss("expected_revenue") < 0.8 * float(miss("revenue_at_close"))
+
+
+def test_churn_lists_and_summary_on_the_small_store(spark, edge, tmp_path):
+    # Months since the latest purchase, counted by hand: 0, 3, 6, 10 and 4 for shoppers 1, 2, 3, 4 and 6; 5 never bought.
+    ranking = retention.country_churn_ranking(spark, edge, months=3, min_customers=1).collect()
+    assert {(r.country, r.customers, r.churned, str(r.churn_pct), r.churn_rank) for r in ranking} == {
+        ("France", 2, 2, "100.00", 1), ("Brazil", 1, 1, "100.00", 1), ("USA", 3, 0, "0.00", 3)}
+    winback = retention.winback_candidates(spark, edge, months=3, n=2).orderBy("rnk").collect()
+    assert [(r.customer_id, str(r.total_spent), r.months_inactive, r.rnk) for r in winback] == [(6, "3.00", 4, 1), (4, "2.05", 10, 2)]
+    summary = retention.customer_summary_table(spark, edge, str(tmp_path / "summary")).collect()
+    assert {r.customer_id: (r.order_count, r.total_spent and str(r.total_spent), r.avg_order_value and str(r.avg_order_value), r.months_inactive)
+            for r in summary} == {1: (2, "7.00", "3.50", 0), 2: (2, "4.00", "2.00", 3), 3: (2, "2.00", "1.00", 6),
+                                  4: (2, "2.05", "1.03", 10), 5: (0, None, None, None), 6: (1, "3.00", "3.00", 4)}
