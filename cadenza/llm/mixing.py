@@ -18,6 +18,10 @@ from cadenza.llm.text import read_table, stored
 
 #: Expected copies are counted in whole parts of a copy, so running sums are exact.
 _BITS = 24
+#: Random offsets drawn for each source.
+_DRAWS = 32
+#: A document of more than this part of its source's target is large.
+_LARGE = 0.05
 
 
 def placed(rows: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
@@ -60,17 +64,37 @@ def sampled(rows: DataFrame, targets: DataFrame, key: str, seed: int = 11) -> Da
     """``rows`` with ``source_size, target`` of their ``source`` and ``copies``, how often the mix takes each.
 
     Documents of a source are walked through by ``size``, so those of each size
-    are taken in like proportion and the source misses its target by less than
-    its largest document.  Equal sizes come in an order drawn from ``key``; the
-    same rows and seed always give the same copies, whatever the partitioning.
+    are taken in like proportion.  Equal sizes come in an order drawn from
+    ``key``; the same rows and seed always give the same copies, whatever the
+    partitioning.  Two things keep a source of few documents near its target.
+    Large documents are rounded to whole copies at random, and the expectation
+    of the others makes up for it, if it can without rising above the next
+    whole number.  And of several random offsets the source gets the one that
+    comes nearest.
     """
     targets = targets.select(F.col("source").alias("of"), "source_size", "target")
-    expected = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * 2 ** _BITS).cast("long")).otherwise(0)
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(2 ** _BITS))
-    passed = lambda place: F.shiftright(offset + place * expected, _BITS)
-    return (placed(rows, ["source"], [F.col("size"), F.xxhash64(key, F.lit(seed)), F.col(key)])
-            .join(targets, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copies", passed(F.col("place") + 1) - passed(F.col("place"))).drop("of", "place"))
+    walked = (placed(rows, ["source"], [F.col("size"), F.xxhash64(key, F.lit(seed)), F.col(key)])
+              .join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
+    drawn = lambda *of: F.pmod(F.xxhash64(*of), F.lit(2 ** _BITS))
+    chance = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    large, rounded = F.col("size") > F.col("target") * _LARGE, F.floor(chance + drawn(key, F.lit(-seed)) / 2 ** _BITS)
+    large_sum = lambda size: F.coalesce(F.sum(F.when(large, size)), F.lit(0))
+    rest = F.try_divide(F.col("target") - large_sum(F.col("size") * rounded), F.col("source_size") - large_sum(F.col("size")))
+    shares = (walked.groupBy("source", "source_size", "target").agg(rest.alias("rest"))
+              .select(F.col("source").alias("of"), F.coalesce(F.col("rest").between(0, F.ceil(chance)), F.lit(False)).alias("apart"), "rest", chance.alias("chance"))
+              .select("of", "apart", F.round(F.when(F.col("apart"), F.col("rest")).otherwise(F.col("chance")) * 2 ** _BITS).cast("long").alias("expected")))
+    walked = walked.join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+    def copies(offset: Column) -> Column:
+        passed = lambda place: F.shiftright(offset + place * F.col("expected"), _BITS)
+        return F.when(F.col("apart") & large, rounded).otherwise(passed(F.col("place") + 1) - passed(F.col("place")))
+
+    offsets = [drawn("source", F.lit(seed + i)) for i in range(_DRAWS)]
+    misses = [F.struct(F.abs(F.sum(F.col("size") * copies(offset)) - F.col("target")).alias("miss"), offset.alias("offset")) for offset in offsets]
+    nearest = (walked.groupBy("source", "target").agg(F.array_min(F.array(*misses)).alias("nearest"))
+               .select(F.col("source").alias("of"), "nearest.offset"))
+    return (walked.join(nearest, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("copies", copies(F.col("offset"))).drop("of", "offset", "apart", "expected", "place"))
 
 
 def mixed(rows: DataFrame, weights: DataFrame, share: float = 1.0, most_copies: int = 2, key: str = "doc_id", seed: int = 11) -> DataFrame:

@@ -151,7 +151,7 @@ def test_sources_reach_their_targets(spark):
     for r in rows:
         by_source[r.source_size, r.target].append(r)
     for (_, target), held in by_source.items():
-        assert abs(sum(r.taken for r in held) - target) <= max(r.size for r in held)
+        assert abs(sum(r.taken for r in held) - target) <= 0.01 * target  # some hold one document of a fifth of their words
         assert all(r.taken in (0, r.size, 2 * r.size) for r in held)
     assert sorted(rows, key=str) == sorted(mixing.document_mix(spark, path).collect(), key=str)
 
