@@ -2,8 +2,9 @@
 
 The run folder holds ``input/`` (the time up to which the raw tables are read,
 or a copy of them on request, so every analysis reads the same rows),
-``as_of/`` (the day fixed for the run), ``results/{analysis}/`` and, once the
-run has finished, ``report/``.  Each
+``as_of/`` (the day fixed for the run), ``customer_summary/`` (the summary per
+shopper that the retention analyses share), ``results/{analysis}/`` and, once
+the run has finished, ``report/``.  Each
 result is written with Spark's committer, whose ``_SUCCESS`` marker tells a
 restarted run to skip it; an interrupted write is simply redone.
 """
@@ -53,6 +54,9 @@ STUDY: dict[str, Callable[..., DataFrame]] = {
     "country_customer_stats": markets.country_customer_stats,
 }
 
+#: Analyses that read the summary per shopper instead of the invoices.
+SUMMARISED = {"churn_rate", "churned_customers", "tenure_segments", "churn_risk_by_country", "customer_lifetime_value"}
+
 RUN_REPORT = T.StructType([
     T.StructField("analysis_name", T.StringType()),
     T.StructField("rows_written", T.LongType()),
@@ -108,13 +112,15 @@ def store_analysis_run(spark: SparkSession, path: str, run: str | None = None,
     run = (run or default_run_folder(spark, path)).rstrip("/")
     snapshot = snapshot_input(spark, path, run, copy_input)
     day = run_day(spark, run, as_of)
+    summary = f"{run}/customer_summary"
+    if not is_complete(spark, summary):
+        retention.customer_summary_table(spark, snapshot, summary)
+    given = {"country_scorecard": {"as_of": day}} | {name: {"summary": summary} for name in SUMMARISED}
 
     def produce(name: str) -> tuple[str, int]:
         folder = f"{run}/results/{name}"
         if not is_complete(spark, folder):
-            analysis = STUDY[name]
-            result = analysis(spark, snapshot, as_of=day) if name == "country_scorecard" else analysis(spark, snapshot)
-            result.write.mode("overwrite").parquet(folder)
+            STUDY[name](spark, snapshot, **given.get(name, {})).write.mode("overwrite").parquet(folder)
         return name, spark.read.parquet(folder).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

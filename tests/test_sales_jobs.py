@@ -187,3 +187,14 @@ def test_churn_lists_and_summary_on_the_small_store(spark, edge, tmp_path):
     assert {r.customer_id: (r.order_count, r.total_spent and str(r.total_spent), r.avg_order_value and str(r.avg_order_value), r.months_inactive)
             for r in summary} == {1: (2, "7.00", "3.50", 0), 2: (2, "4.00", "2.00", 3), 3: (2, "2.00", "1.00", 6),
                                   4: (2, "2.05", "1.03", 10), 5: (0, None, None, None), 6: (1, "3.00", "3.00", 4)}
+
+
+def test_retention_analyses_read_the_stored_summary(spark, tmp_path):
+    path, summary = data_dir("odd"), str(tmp_path / "summary")
+    retention.customer_summary_table(spark, path, summary)
+    for analysis in (retention.churn_rate, retention.churned_customers, retention.tenure_segments, retention.churn_risk_by_country,
+                     retention.customer_lifetime_value, retention.repeat_purchase_rate_by_country, retention.country_churn_ranking,
+                     retention.churn_by_region, retention.clv_by_country, retention.winback_candidates):
+        anew, read = analysis(spark, path), analysis(spark, path, summary=summary)
+        assert read.dtypes == anew.dtypes and as_bag(read.collect()) == as_bag(anew.collect()), analysis.__name__
+        assert not any("invoices" in file for file in read.inputFiles())
