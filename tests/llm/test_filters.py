@@ -154,3 +154,17 @@ def test_hosts_with_spam_addresses_are_blocked(spark):
     judged = pages.withColumn("bad", url_filter.spam_url(F.col("url")))
     blocked = {r.url for r in url_filter.filter_urls(judged).where("verdict = 'block'").join(pages, "page_id").collect()}
     assert blocked == set(urls[:30])
+
+
+def test_limits_learned_from_good_texts_reject_held_out_junk(spark):
+    path = data_dir("sf0.1")
+    labels = read_table(spark, path, "labels")
+    measures = quality.measured(read_table(spark, path, "documents").join(labels, "doc_id", "left_semi")).where("not base_failed").cache()
+    good = measures.join(labels.where("quality = 1 and doc_id % 2 = 0"), "doc_id")
+    bands = quality.learned_bands(good)
+    rows = quality.judged(measures, bands).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    kept = {label: [r.kept for r in rows if r.quality == label] for label in (0, 1)}
+    assert sum(kept[1]) >= 0.998 * len(kept[1]) and sum(kept[0]) <= 0.5 * len(kept[0])
+    fixed = quality.DOCUMENT_BANDS
+    assert all(high <= quality._band(size, fixed)[1] for size, _, high in bands)
+    assert quality.learned_bands(good.limit(5)) == quality.learned_bands(good.limit(0)) == fixed
