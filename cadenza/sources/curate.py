@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.session import default_table_path, shared_dir
+from cadenza.session import default_table_path
+from cadenza.sources.published import stored
 from cadenza.sources.store import SCHEMAS, TABLES, read_table
 
 NULL_KEY = "null key"
@@ -26,27 +27,24 @@ CONFLICTING_KEY = "key repeated with different values"
 def classify_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per distinct version of a row, with ``copies`` and ``reason`` (null when accepted).
 
-    Versions are found by grouping on every column (nulls group together);
-    the number of versions per key comes from a second grouped count joined
-    back on the key, so no task ever holds all rows of one key.
+    Versions are found by grouping on every column (nulls group together) and
+    stored.  Only keys that have more than one version are then looked up in
+    them: as these are few in a sound table, whole rows are dealt out once.
     """
-    columns = df.columns
-    versions = df.groupBy(*columns).agg(F.count("*").alias("copies"))
-    per_key = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("versions"))
-    return (versions.join(per_key, key, "left")
+    versions = stored(df.groupBy(*df.columns).agg(F.count("*").alias("copies")), "row-versions")
+    conflicts = stored(versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("versions"))
+                       .where("versions > 1"), "conflicting-keys")
+    return (versions.join(conflicts, key, "left")
             .withColumn("reason", F.when(F.col(key).isNull(), F.lit(NULL_KEY))
-                        .when(F.col("versions") > 1, F.lit(CONFLICTING_KEY)))
-            .select(*columns, "copies", "reason"))
+                        .when(F.col("versions").isNotNull(), F.lit(CONFLICTING_KEY)))
+            .select(*df.columns, "copies", "reason"))
 
 
 def load_table(spark: SparkSession, path: str, table: str, out: str) -> tuple[int, int, int]:
     """Curate one table into ``{out}/{table}``; return (rows read, rows written, rows rejected)."""
     raw = read_table(spark, path, table)
     key = SCHEMAS[table].fields[0].name
-    # Two tables and the counts come from the classified rows: build them once, on storage that outlives an executor.
-    staged = shared_dir(spark, f"classified-{table}")
-    classify_rows(raw, key).write.parquet(staged)
-    classified = spark.read.parquet(staged)
+    classified = classify_rows(raw, key)
     classified.where(F.col("reason").isNull()).drop("copies", "reason").write.mode("overwrite").parquet(f"{out}/{table}")
     classified.where(F.col("reason").isNotNull()).drop("copies").write.mode("overwrite").parquet(f"{out}/_quarantine/{table}")
     counts = classified.agg(

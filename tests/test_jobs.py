@@ -46,6 +46,14 @@ def test_curation_quarantines_bad_keys(spark, tmp_path):
     assert reasons == sorted([curate.NULL_KEY] + [curate.CONFLICTING_KEY] * 2)
 
 
+def test_curation_deals_out_whole_rows_once(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d")], "id long, name string")
+    classified = curate.classify_rows(rows, "id")
+    assert "hashpartitioning" not in classified._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.name, r.copies, r.reason) for r in classified.collect()} == {
+        (1, "a", 2, None), (2, "b", 1, curate.CONFLICTING_KEY), (2, "c", 1, curate.CONFLICTING_KEY), (None, "d", 1, curate.NULL_KEY)}
+
+
 def test_missing_column_fails_the_load(spark, tmp_path):
     store = write_edge_store(str(tmp_path / "store"))
     artists = pq.read_table(table_path(store, "artists")).drop(["name"])
