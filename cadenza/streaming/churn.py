@@ -1,33 +1,28 @@
 """Churn alerts raised by a stream of invoices as soon as sale time has moved on far enough.
 
-Per customer the stream remembers periods of activity: runs of purchases with
-no silence between them.  That is all that later invoices can change, and it
-stays small however much a customer buys.  A timer on sale time raises the
-alert when a silence has lasted long enough, without waiting for the customer.
-
-Late invoices must count however late they are, but Spark drops rows older than
-the watermark that moves such timers.  So every invoice enters twice: once with
-its sale time, only to move the watermark, and once without, which is never late.
+Per customer and calendar month the stream remembers the first and the last
+purchase.  No silence lies within a month, so that is all an alert can depend
+on, and it stays small however much a customer buys.  Each batch adds its own
+months; then the alerts that follow from all months and from the latest sale are
+compared with those that stand, and what differs is stored.  So an alert comes
+without waiting for the customer, and a late invoice counts however late it is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cadenza.functions.dates import complete_months, month_start
 from cadenza.plans.sqltext import complete_months as months_sql
 from cadenza.sources.store import table_path
 from cadenza.streaming.jobs import default_folders, drain, start_query, stream_table
 from cadenza.streaming.sinks import read_with_changes, write_changes, write_version
 
 _EPOCH = dt.datetime(1970, 1, 1)
-Period = tuple[int, int]
 
 
 def _micros(moment: dt.datetime) -> int:
@@ -45,78 +40,55 @@ def silent_from(purchase: int, months: int) -> int:
         return _micros(dt.datetime(year, month + 1, 1))
 
 
-def merged_periods(periods: Iterable[Period], months: int) -> list[Period]:
-    """``periods`` in order, those without a silence between them joined."""
-    merged: list[Period] = []
-    for start, end in sorted(periods):
-        if merged and start < silent_from(merged[-1][1], months):
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def alerts(periods: list[Period], churned: bool) -> dict[int, int | None]:
-    """Last purchase before each silence, with the purchase that ended it; ``churned`` if the last silence has become one."""
-    ended = {end: start for (_, end), (start, _) in zip(periods, periods[1:])}
-    return ended | ({periods[-1][1]: None} if churned else {})
-
-
-def _follow(months: int):
-    """The function that keeps one customer's periods and yields what changes in its alerts."""
-    def follow(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        starts, ends, churned = state.get if state.exists else ([], [], False)
-        before = alerts(periods := list(zip(starts, ends)), churned)
-        if state.hasTimedOut:
-            churned = True
-        else:
-            bought = {int(at) for batch in batches for at in batch["at"]}
-            periods = merged_periods([*periods, *((at, at) for at in bought)], months)
-            due = silent_from(periods[-1][1], months) // 1000
-            churned = due <= state.getCurrentWatermarkMs()
-            if not churned:
-                state.setTimeoutTimestamp(due - 1)  # a timer runs once the watermark is past it
-        state.update(([s for s, _ in periods], [e for _, e in periods], churned))
-        now = alerts(periods, churned)
-        changed = [(last, now.get(last), last not in now) for last in {**before, **now} if last not in now or now[last] != before.get(last, 0)]
-        if changed:
-            yield pd.DataFrame([(key[0], last, last if returned is None else returned, withdrawn) for last, returned, withdrawn in changed],
-                               columns=["customer_id", "last", "returned", "withdrawn"])
-    return follow
-
-
-def churn_changes(invoices: DataFrame, months: int = 3) -> DataFrame:
-    """Alerts as a stream of invoices raises, ends (``returned_at``) and withdraws them (``withdrawn``)."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    at = F.timestamp_diff("MICROSECOND", epoch, F.col("invoice_date"))
-    clocks = F.array(F.timestamp_micros("at"), F.lit(None).cast("timestamp"))
-    rows = (invoices.select("customer_id", at.alias("at")).select("customer_id", "at", F.explode(clocks).alias("clock"))
-            .withWatermark("clock", "0 seconds")
-            # One expression on both columns: Spark must not drop invoices without a customer before they moved the clock.
-            .where(F.when(F.col("clock").isNull(), F.col("customer_id").isNotNull())))
-    changes = rows.groupBy("customer_id").applyInPandasWithState(
-        _follow(months), "customer_id long, last long, returned long, withdrawn boolean",
-        "starts array<long>, ends array<long>, churned boolean", "update", GroupStateTimeout.EventTimeTimeout)
-    moment = lambda micros: F.timestamp_add("MICROSECOND", micros, epoch)
-    # Whoever has not returned comes with its last purchase in that place.
-    return changes.select("customer_id", moment(F.col("last")).alias("last_purchase"),
-                          moment(F.nullif("returned", "last")).alias("returned_at"), "withdrawn")
+def active_months(invoices: DataFrame) -> DataFrame:
+    """First and last purchase of every customer in each calendar month: ``customer_id, month, first, last``."""
+    return (invoices.groupBy("customer_id", month_start(F.col("invoice_date")).alias("month"))
+            .agg(F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")))
 
 
-def _latest(changes: DataFrame) -> DataFrame:
-    """The newest state of each alert."""
-    state = F.struct("returned_at", "withdrawn", "batch")
-    return changes.groupBy("customer_id", "last_purchase").agg(F.max_by(state, "batch").alias("now")).select("customer_id", "last_purchase", "now.*")
+def _joined(active: DataFrame) -> DataFrame:
+    """One row per customer and month from those of several batches."""
+    return active.groupBy("customer_id", "month").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def silences(active: DataFrame, months: int = 3) -> DataFrame:
+    """Purchases followed by more than ``months`` complete months without one: ``customer_id, last_purchase, returned_at``.
+
+    Time runs up to the latest purchase in ``active``, be it by no known customer.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    return (active.withColumn("clock", active.agg(F.max("last")).scalar()).where(F.col("customer_id").isNotNull())
+            .withColumn("returned_at", F.lead("first").over(in_order))
+            .where(complete_months(F.col("last"), F.coalesce("returned_at", "clock")) > months)
+            .select("customer_id", F.col("last").alias("last_purchase"), "returned_at"))
 
 
-def _write(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int, compact_every: int = 20) -> None:
-    """Store the changes of one batch; every ``compact_every``-th batch stores all alerts as they are by then."""
-    changes = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-    if (batch_id + 1) % compact_every:
-        write_changes(changes, sink, batch_id)
+def _latest(changes: DataFrame) -> DataFrame:
+    """The newest state of each alert that stands."""
+    state = F.struct("returned_at", "withdrawn", "batch")
+    return (changes.groupBy("customer_id", "last_purchase").agg(F.max_by(state, "batch").alias("now"))
+            .select("customer_id", "last_purchase", "now.*").where("not withdrawn"))
+
+
+def _write(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int, months: int, compact_every: int = 20) -> None:
+    """Store the months of one batch and what they change in the alerts; every ``compact_every``-th batch stores both as a whole."""
+    history = f"{sink.rstrip('/')}/months"
+    whole = (batch_id + 1) % compact_every == 0
+    fresh, earlier = active_months(batch), read_with_changes(spark, history, before=batch_id)
+    if whole:
+        write_version(fresh if earlier is None else _joined(fresh.unionByName(earlier)), history, batch_id)
+    else:
+        write_changes(fresh, history, batch_id)
+    now = silences(_joined(read_with_changes(spark, history)), months)
+    stored = read_with_changes(spark, sink, before=batch_id)
+    number = F.lit(batch_id).cast("long").alias("batch")
+    if whole or stored is None:
+        write_version(now.select("*", F.lit(False).alias("withdrawn"), number), sink, batch_id)
         return
-    earlier = read_with_changes(spark, sink, before=batch_id)
-    write_version(_latest(changes if earlier is None else changes.unionByName(earlier)).where("not withdrawn"), sink, batch_id)
+    before = _latest(stored).select("customer_id", "last_purchase", F.struct("returned_at").alias("before"))
+    both = now.select("customer_id", "last_purchase", F.struct("returned_at").alias("now")).join(before, ["customer_id", "last_purchase"], "full")
+    write_changes(both.where(~F.col("now").eqNullSafe(F.col("before")))
+                  .select("customer_id", "last_purchase", "now.returned_at", F.col("now").isNull().alias("withdrawn"), number), sink, batch_id)
 
 
 def start_churn_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str, months: int = 3,
@@ -127,9 +99,8 @@ def start_churn_alerts(spark: SparkSession, source: str, sink: str, checkpoint:
     Restarted from its checkpoint, the stream repeats at most its last batch,
     which then replaces its own changes.
     """
-    invoices = stream_table(spark, source, "invoices", max_files_per_trigger)
-    return start_query(churn_changes(invoices, months), checkpoint, available_now, outputMode="update",
-                  foreachBatch=lambda batch, batch_id: _write(spark, sink, batch, batch_id))
+    invoices = stream_table(spark, source, "invoices", max_files_per_trigger).select("customer_id", "invoice_date")
+    return start_query(invoices, checkpoint, available_now, foreachBatch=lambda batch, batch_id: _write(spark, sink, batch, batch_id, months))
 
 
 def read_churn_alerts(spark: SparkSession, sink: str) -> DataFrame | None:
@@ -138,7 +109,7 @@ def read_churn_alerts(spark: SparkSession, sink: str) -> DataFrame | None:
     ``returned_at`` is null while the customer stays away.
     """
     changes = read_with_changes(spark, sink)
-    return None if changes is None else _latest(changes).where("not withdrawn").drop("withdrawn", "batch")
+    return None if changes is None else _latest(changes).drop("withdrawn", "batch")
 
 
 def churn_alert_stream(spark: SparkSession, path: str, months: int = 3) -> DataFrame:
