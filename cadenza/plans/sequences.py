@@ -13,19 +13,28 @@ from cadenza.sources.published import stored
 from cadenza.sources.store import Store
 
 
-def next_events(events: DataFrame, who: str, what: str, at: str) -> DataFrame:
+def next_events(events: DataFrame, who: str, what: str, at: str, kinds: list) -> DataFrame:
     """For each time at which someone did something: when each kind of event comes next, ``who, at, next``.
 
-    ``next`` lists ``what, at`` for the kinds that do come.  A running minimum
-    from the latest time backwards finds them all in one pass.
+    ``next`` has one time for each of ``kinds``, null where it does not come.  A
+    running minimum from the latest time backwards finds them all in one pass.
     """
-    kinds = [row[0] for row in events.select(what).distinct().orderBy(what).collect()]
     later = Window.partitionBy(who).orderBy(F.desc(at)).rowsBetween(Window.unboundedPreceding, -1)
     times = events.groupBy(who, at).agg(F.collect_set(what).alias("now"))
-    found = F.array(*(F.struct(F.lit(kind).alias(what), F.min(F.when(F.array_contains("now", kind), F.col(at))).over(later).alias("at")) for kind in kinds))
-    types = f"array<struct<{what}:{events.schema[what].dataType.simpleString()},at:{events.schema[at].dataType.simpleString()}>>"
-    return (times.select(who, at, found.cast(types).alias("next"))
-            .select(who, at, F.filter("next", lambda e: e["at"].isNotNull()).alias("next")))
+    found = F.array(*(F.min(F.when(F.array_contains("now", kind), F.col(at))).over(later) for kind in kinds))
+    return times.select(who, at, found.alias("next"))
+
+
+def longer_sequences(frequent: DataFrame) -> DataFrame:
+    """Sequences that are in ``frequent`` both without their end and without their start.
+
+    ``frequent`` has ``id, sequence, followers``; columns here: ``id`` and
+    ``before`` (followers) of the sequence without its end, ``sequence, last``.
+    """
+    last = F.element_at("end", -1)
+    fits = F.slice("end", F.lit(1), F.size("end") - 1) == F.slice("sequence", F.lit(2), F.size("sequence") - 1)
+    return (frequent.join(frequent.select(F.col("sequence").alias("end")), fits & (last != F.col("sequence")[0]))
+            .select("id", F.col("followers").alias("before"), F.array_append("sequence", last).alias("sequence"), last.alias("last")))
 
 
 def frequent_sequences(events: DataFrame, who: str, what: str, at: str, min_pct: int) -> DataFrame:
@@ -36,27 +45,33 @@ def frequent_sequences(events: DataFrame, who: str, what: str, at: str, min_pct:
     Whoever follows a sequence can do so by taking the earliest next event each
     time, so one time per person and sequence is all there is to remember.
     Sequences grow by one event a round; one is only tried where it is frequent
-    without its end and without its start.  There are few kinds of events: their
-    list and no more passes through the driver.
+    without its end and without its start.  People's rows hold a sequence's
+    number, not its events.  There are few kinds of events: their list and no
+    more passes through the driver.
     """
     everyone = events.select(who).distinct().count()
     often = F.col("followers") * 100 >= min_pct * everyone
-    count = lambda rows: rows.groupBy("sequence").agg(F.count("*").alias("followers")).where(often)
-    reached = stored(events.groupBy(who, F.array(what).alias("sequence")).agg(F.min(at).alias(at)), "reached")
-    frequent = stored(count(reached), "frequent")
-    kinds = frequent.select(F.col("sequence")[0].alias(what))
-    following = stored(next_events(events.join(kinds, what, "left_semi"), who, what, at), "next-events")
+    first = stored(events.groupBy(who, what).agg(F.min(at).alias(at)), "first-events")
+    single = stored(first.where(F.col(what).isNotNull()).groupBy(what).agg(F.count("*").alias("followers")).where(often), "frequent")
+    kinds = [row[0] for row in single.select(what).orderBy(what).collect()]
+    if not kinds:
+        return single.select(F.array(what).alias("sequence"), "followers", F.col("followers").alias("before"))
+    place = lambda kind: F.array_position(F.array(*map(F.lit, kinds)), F.col(kind))
+    frequent = single.select(place(what).alias("id"), F.array(what).alias("sequence"), "followers")
+    reached = first.join(single.select(what), what, "left_semi").select(who, place(what).alias("id"), at)
+    following = stored(next_events(events.join(single.select(what), what, "left_semi"), who, what, at, kinds), "next-events")
     found = []
     while not frequent.isEmpty():
-        ends = frequent.select(F.col("sequence").alias("end"))
-        steps = reached.join(frequent, "sequence", "left_semi").join(following, [who, at]).select(who, "sequence", F.explode("next").alias("step"))
-        steps = (steps.where(~F.array_contains("sequence", F.col(f"step.{what}")))
-                 .select(who, F.array_append("sequence", F.col(f"step.{what}")).alias("sequence"), F.col("step.at").alias(at)))
-        reached = stored(steps.join(ends, F.slice("sequence", F.lit(2), F.size("sequence") - 1) == F.col("end"), "left_semi"), "reached")
-        start = frequent.select(F.col("sequence").alias("start"), F.col("followers").alias("before"))
-        frequent = stored(count(reached), "frequent")
-        found.append(frequent.join(start, F.slice("sequence", F.lit(1), F.size("sequence") - 1) == F.col("start")).drop("start"))
-    return reduce(DataFrame.unionByName, found) if found else frequent.withColumn("before", F.col("followers"))
+        longer = stored(longer_sequences(frequent).select("*", place("last").cast("int").alias("place"), F.monotonically_increasing_id().alias("number")),
+                        "longer-sequences")
+        options = longer.groupBy("id").agg(F.collect_list(F.struct("number", "place")).alias("options"))
+        steps = reached.join(options, "id").join(following, [who, at]).select(who, "next", F.explode("options").alias("step"))
+        reached = stored(steps.select(who, F.col("step.number").alias("id"), F.element_at("next", F.col("step.place")).alias(at))
+                         .where(F.col(at).isNotNull()), "reached")
+        followers = reached.groupBy(F.col("id").alias("number")).agg(F.count("*").alias("followers")).where(often)
+        frequent = stored(longer.drop("id").join(followers, "number").select(F.col("number").alias("id"), "sequence", "followers", "before"), "frequent")
+        found.append(frequent.select("sequence", "followers", "before"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def genre_sequences(spark: SparkSession, path: str, min_pct: int = 10) -> DataFrame:

@@ -48,3 +48,9 @@ def test_events_at_one_time_are_in_no_order(spark):
     got = {tuple(r.sequence): (r.followers, r.before) for r in sequences.frequent_sequences(frame, "who", "what", "at", 50).collect()}
     assert got == searched([(w, t, k) for w, t, k in events], 50) and ("b", "c") in got and ("c", "b") not in got
     assert sequences.frequent_sequences(frame.limit(0), "who", "what", "at", 50).count() == 0
+
+
+def test_only_sequences_with_frequent_parts_are_tried(spark):
+    pairs = [(1, ["a", "b"], 9), (2, ["b", "c"], 8), (3, ["b", "a"], 7), (4, ["c", "d"], 6)]
+    longer = sequences.longer_sequences(spark.createDataFrame(pairs, "id long, sequence array<string>, followers long"))
+    assert {(r.id, r.before, *r.sequence) for r in longer.collect()} == {(1, 9, "a", "b", "c"), (2, 8, "b", "c", "d")}
