@@ -3,9 +3,10 @@
 Two rules shape every line-level analysis:
 
 * The raw lines repeat some rows as exact copies, so each ``invoice_line_id``
-  counts once.  De-duplication groups on the line id: its map-side partial
-  step collapses copies before the shuffle, and hashing on the line id
-  spreads even a huge invoice, or a huge group of copies, over all tasks.
+  counts once.  Rows are dealt out by line id, which spreads even a huge
+  invoice over all tasks, and only then grouped: nearly every line has an id of
+  its own, so grouping while reading would save no rows, but hold all lines of
+  a file's row group in one task's memory.
 * Each inner join to a catalog table drops lines whose reference dangles, so
   callers ask only for the dimensions their analysis requires.
 
@@ -28,7 +29,9 @@ from cadenza.sources.store import Store
 
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Lines with each ``invoice_line_id`` once (copies are equal in every column)."""
-    return lines.dropDuplicates(["invoice_line_id"])
+    # A stream deals its rows out itself, as its state is kept by line id.
+    dealt = lines if lines.isStreaming else lines.repartition("invoice_line_id")
+    return dealt.dropDuplicates(["invoice_line_id"])
 
 
 def catalog(store: Store, album: bool = False, artist: bool = False, genre: bool = False) -> DataFrame:
