@@ -118,10 +118,10 @@ ORPHAN_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(_orphan_sql(*ref) for ref in R
 def duplicate_line_audit(spark: SparkSession, path: str) -> DataFrame:
     """Invoice line ids found on two or more raw rows, and whether the copies are identical.
 
-    Rows are first grouped on all their columns (nulls group together), so
-    ``identical`` means one distinct version.
+    Rows are dealt out by line id and first grouped on all their columns (nulls
+    group together), so ``identical`` means one distinct version.
     """
-    lines = Store(spark, path).invoice_lines
+    lines = Store(spark, path).invoice_lines.repartition("invoice_line_id")
     versions = lines.groupBy(*lines.columns).agg(F.count("*").alias("rows"))
     return (versions.groupBy("invoice_line_id")
             .agg(F.sum("rows").alias("copies"), F.count("*").alias("versions"))
