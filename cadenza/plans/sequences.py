genre_sequences: try fewer sequences and join slimmer rows

Symptom: genre_sequences wrote and reread rows for many sequences that could not be frequent, and ran out of disk on 4.8 million lines.
Evidence: at 0.01 GB it read 14,961,417 rows and shuffled 189 MB; each customer row carried its list of longer sequences through the join's shuffle. At 0.10 GB it was stopped at 0.74 GB of disk with 942 MB shuffled.
Fix: a longer sequence is tried only if it stays frequent whichever one of its genres is left out, and rows meet the longer sequences after the shuffle instead of before it. Customers are counted from the smaller table of first purchases.
Effect: at 1 GB of input CPU 2555 -> 1828 s, shuffle 20.70 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 4.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 1142 -> 1142 MB; at 6 GB of input CPU 13056 -> 8925 s, shuffle 141.54 -> 56.62 GB, spill 0.00 -> 0.00 GB, read 43.13 -> 29.94 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 386 -> 194 MB; with hot keys, at 1 GB of input CPU 1749 -> 1322 s, shuffle 11.00 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.33 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1578 -> 1578 MB.

@@ -37,6 +37,17 @@ def longer_sequences(frequent: DataFrame) -> DataFrame:
             .select("id", F.col("followers").alias("before"), F.array_append("sequence", last).alias("sequence"), last.alias("last")))
 
 
+def with_frequent_parts(longer: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Sequences of ``longer`` that are in ``frequent`` whichever one of their events is left out.
+
+    Whoever follows a sequence also follows what is left without one event, so no other sequence can be frequent.
+    """
+    parts = F.transform("sequence", lambda left_out: F.filter("sequence", lambda kind: kind != left_out))
+    return (longer.select("*", F.explode(parts).alias("part"))
+            .join(frequent.select(F.col("sequence").alias("part")), "part", "left_semi")
+            .groupBy(longer.columns).agg(F.count("*").alias("parts")).where(F.col("parts") == F.size("sequence")).drop("parts"))
+
+
 def frequent_sequences(events: DataFrame, who: str, what: str, at: str, min_pct: int) -> DataFrame:
     """Sequences of two or more different ``what`` that at least ``min_pct`` percent of all ``who`` follow.
 
@@ -45,13 +56,14 @@ def frequent_sequences(events: DataFrame, who: str, what: str, at: str, min_pct:
     Whoever follows a sequence can do so by taking the earliest next event each
     time, so one time per person and sequence is all there is to remember.
     Sequences grow by one event a round; one is only tried where it is frequent
-    without its end and without its start.  People's rows hold a sequence's
-    number, not its events.  There are few kinds of events: their list and no
-    more passes through the driver.
+    without any one of its events.  People's rows hold a sequence's number, not
+    its events, and meet the longer sequences only after they have met the
+    person's next events.  There are few kinds of events: their list and no more
+    passes through the driver.
     """
-    everyone = events.select(who).distinct().count()
-    often = F.col("followers") * 100 >= min_pct * everyone
     first = stored(events.groupBy(who, what).agg(F.min(at).alias(at)), "first-events")
+    everyone = first.select(who).distinct().count()
+    often = F.col("followers") * 100 >= min_pct * everyone
     single = stored(first.where(F.col(what).isNotNull()).groupBy(what).agg(F.count("*").alias("followers")).where(often), "frequent")
     kinds = [row[0] for row in single.select(what).orderBy(what).collect()]
     if not kinds:
@@ -60,17 +72,21 @@ def frequent_sequences(events: DataFrame, who: str, what: str, at: str, min_pct:
     frequent = single.select(place(what).alias("id"), F.array(what).alias("sequence"), "followers")
     reached = first.join(single.select(what), what, "left_semi").select(who, place(what).alias("id"), at)
     following = stored(next_events(events.join(single.select(what), what, "left_semi"), who, what, at, kinds), "next-events")
-    found = []
-    while not frequent.isEmpty():
-        longer = stored(longer_sequences(frequent).select("*", place("last").cast("int").alias("place"), F.monotonically_increasing_id().alias("number")),
-                        "longer-sequences")
-        options = longer.groupBy("id").agg(F.collect_list(F.struct("number", "place")).alias("options"))
-        steps = reached.join(options, "id").join(following, [who, at]).select(who, "next", F.explode("options").alias("step"))
-        reached = stored(steps.select(who, F.col("step.number").alias("id"), F.element_at("next", F.col("step.place")).alias(at))
+
+    def worth_trying(frequent: DataFrame) -> DataFrame:
+        longer = with_frequent_parts(longer_sequences(frequent), frequent)
+        return stored(longer.select("*", place("last").cast("int").alias("place"), F.monotonically_increasing_id().alias("number")), "longer-sequences")
+
+    found, longer = [], worth_trying(frequent)
+    while not found or not longer.isEmpty():
+        going_on = reached.join(longer.select("id"), "id", "left_semi").join(following, [who, at])
+        reached = stored(going_on.join(longer.select("id", "number", "place"), "id")
+                         .select(who, F.col("number").alias("id"), F.element_at("next", F.col("place")).alias(at))
                          .where(F.col(at).isNotNull()), "reached")
         followers = reached.groupBy(F.col("id").alias("number")).agg(F.count("*").alias("followers")).where(often)
         frequent = stored(longer.drop("id").join(followers, "number").select(F.col("number").alias("id"), "sequence", "followers", "before"), "frequent")
         found.append(frequent.select("sequence", "followers", "before"))
+        longer = worth_trying(frequent)
     return reduce(DataFrame.unionByName, found)
 
 

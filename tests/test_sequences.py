@@ -54,3 +54,29 @@ def test_only_sequences_with_frequent_parts_are_tried(spark):
     pairs = [(1, ["a", "b"], 9), (2, ["b", "c"], 8), (3, ["b", "a"], 7), (4, ["c", "d"], 6)]
     longer = sequences.longer_sequences(spark.createDataFrame(pairs, "id long, sequence array<string>, followers long"))
     assert {(r.id, r.before, *r.sequence) for r in longer.collect()} == {(1, 9, "a", "b", "c"), (2, 8, "b", "c", "d")}
+
+
+def test_sequences_with_a_rare_part_are_not_tried(spark, monkeypatch):
+    # Made-up events: a, b and b, c are often in this order, but a, c only once.
+    events = [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, "b"), (3, 1, "b"), (3, 2, "c"), (4, 1, "b"), (4, 2, "c"), (4, 3, "c"), (5, 1, "a"), (5, 2, "c")]
+    tried, stored = [], sequences.stored
+
+    def keep(frame, purpose):
+        kept = stored(frame, purpose)
+        if purpose == "longer-sequences":
+            tried.extend(tuple(r.sequence) for r in kept.select("sequence").collect())
+        return kept
+
+    monkeypatch.setattr(sequences, "stored", keep)
+    found = sequences.frequent_sequences(spark.createDataFrame(events, "who long, at long, what string"), "who", "what", "at", 40)
+    assert {tuple(r.sequence) for r in found.collect()} == {("a", "b"), ("b", "c")}
+    assert sorted(tried) == [(x, y) for x in "abc" for y in "abc" if x != y]
+
+
+def test_odd_events_and_a_single_kind(spark):
+    # Made-up events: one comes twice, one has no kind, and one has no time.
+    events = [(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 3, "b"), (3, 1, None), (4, None, "b")]
+    find = lambda rows: [tuple(r) for r in sequences.frequent_sequences(
+        spark.createDataFrame(rows, "who long, at long, what string"), "who", "what", "at", 50).select("sequence", "followers", "before").collect()]
+    assert find(events) == [(["a", "b"], 2, 2)]
+    assert find([(1, 1, "a"), (1, 2, "a"), (2, 1, "a")]) == []
